@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daylake.plans import identity, report
+from daylake.plans import audience, identity, report
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -27,4 +27,16 @@ def jobs() -> dict[str, Job]:
         "feed_field_profile": identity.feed_field_profile,
         "partner_code_normalize": identity.partner_code_normalize,
         "identity_feed_quarantine": identity.identity_feed_quarantine,
+        "campaign_list_parse": audience.campaign_list_parse,
+        "campaign_audience_match": audience.campaign_audience_match,
+        "campaign_match_by_list": audience.campaign_match_by_list,
+        "visitor_identity_overlap": audience.visitor_identity_overlap,
+        "key_cardinality_summary": audience.key_cardinality_summary,
+        "campaign_reach_by_partner": audience.campaign_reach_by_partner,
+        "identity_partner_coverage": audience.identity_partner_coverage,
+        "cookie_sharing_audit": audience.cookie_sharing_audit,
+        "identity_link_current": audience.identity_link_current,
+        "identity_clusters": audience.identity_clusters,
+        "approx_cookies_per_partner": audience.approx_cookies_per_partner,
+        "approx_campaign_reach": audience.approx_campaign_reach,
     }
