@@ -11,13 +11,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daylake.plans import audience, identity, report
+from daylake.plans import audience, export, identity, report, retention
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs() -> dict[str, Job]:
     return {
+        "daily_event_export": export.daily_event_export,
+        "export_page_view_day": export.export_page_view_day,
+        "export_product_info_day": export.export_product_info_day,
+        "export_conversion_day": export.export_conversion_day,
+        "export_event_performance_day": export.export_event_performance_day,
+        "backfill_table_day": export.backfill_table_day,
+        "bulk_event_export": export.bulk_event_export,
+        "append_event_day": export.append_event_day,
+        "publish_lake_tables": export.publish_lake_tables,
+        "expire_source_day": retention.expire_source_day,
+        "expire_source_through": retention.expire_source_through,
         "daily_page_view_report": report.daily_page_view_report,
         "page_view_report_all_days": report.page_view_report_all_days,
         "daily_identity_ingest": identity.daily_identity_ingest,
