@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daylake.plans import audience, export, identity, report, retention
+from daylake.plans import audience, audit, commerce, export, identity, report, retention, traffic
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -50,4 +50,40 @@ def jobs() -> dict[str, Job]:
         "identity_clusters": audience.identity_clusters,
         "approx_cookies_per_partner": audience.approx_cookies_per_partner,
         "approx_campaign_reach": audience.approx_campaign_reach,
+        "site_daily_traffic": traffic.site_daily_traffic,
+        "utm_campaign_daily": traffic.utm_campaign_daily,
+        "referrer_host_traffic": traffic.referrer_host_traffic,
+        "top_pages_per_site": traffic.top_pages_per_site,
+        "landing_page_report": traffic.landing_page_report,
+        "session_summary": traffic.session_summary,
+        "bounce_rate_by_site": traffic.bounce_rate_by_site,
+        "sessionize_by_inactivity": traffic.sessionize_by_inactivity,
+        "rolling_active_visitors": traffic.rolling_active_visitors,
+        "visitor_retention_cohorts": traffic.visitor_retention_cohorts,
+        "visitor_daily_activity": traffic.visitor_daily_activity,
+        "visitor_event_timeline": traffic.visitor_event_timeline,
+        "visitor_profile_upsert": traffic.visitor_profile_upsert,
+        "page_referral_rank": traffic.page_referral_rank,
+        "order_revenue_daily": commerce.order_revenue_daily,
+        "order_latest_status": commerce.order_latest_status,
+        "payment_method_mix": commerce.payment_method_mix,
+        "product_view_to_purchase": commerce.product_view_to_purchase,
+        "product_catalog_snapshot": commerce.product_catalog_snapshot,
+        "ad_performance_daily": commerce.ad_performance_daily,
+        "ad_to_order_match": commerce.ad_to_order_match,
+        "last_touch_attribution": commerce.last_touch_attribution,
+        "first_touch_attribution": commerce.first_touch_attribution,
+        "conversion_path_length": commerce.conversion_path_length,
+        "daily_kpi_summary": commerce.daily_kpi_summary,
+        "late_arrival_profile": audit.late_arrival_profile,
+        "export_completeness_audit": audit.export_completeness_audit,
+        "duplicate_row_audit": audit.duplicate_row_audit,
+        "event_dedup": audit.event_dedup,
+        "column_quality_profile": audit.column_quality_profile,
+        "bot_visitor_flags": audit.bot_visitor_flags,
+        "site_label_variants": audit.site_label_variants,
+        "heavy_hitter_visitors": audit.heavy_hitter_visitors,
+        "sample_page_views": audit.sample_page_views,
+        "approx_unique_visitors_site_day": audit.approx_unique_visitors_site_day,
+        "approx_session_duration_quantiles": audit.approx_session_duration_quantiles,
     }
