@@ -33,8 +33,8 @@ def sessionize(views: DataFrame, key: str = "track_id", ts: str = "timestamp",
     """Derive inactivity sessions.
 
     ``views`` needs non-null ``key`` and ``ts``.  Returns the input rows with
-    ``session_start``: the time of the view that opened the row's session.
-    Views with equal times always share a session.
+    ``_start_us``: the time, in epoch microseconds, of the view that opened the
+    row's session.  Views with equal times always share a session.
     """
     gap = gap_seconds * 1_000_000
     rows = views.withColumn("_day", F.to_date(F.col(ts))).withColumn("_us", _micros(ts))
