@@ -61,6 +61,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
             .select("node", F.coalesce("component", "node").alias("component")))
 
 
+# Power-iteration steps between a checkpoint and a convergence check.
+CHECK_EVERY = 5
+
+
 def pagerank(edges: DataFrame, group: str, damping: float = 0.85, tol: float = 1e-12,
              max_iter: int = 200) -> DataFrame:
     """Stationary PageRank per ``group`` of a weighted directed graph.
@@ -73,28 +77,30 @@ def pagerank(edges: DataFrame, group: str, damping: float = 0.85, tol: float = 1
     spark = edges.sparkSession
     checkpoint_root(spark)
     w = edges.groupBy(group, "src", "dst").agg(F.sum("w").alias("w"))
-    out_w = w.groupBy(group, "src").agg(F.sum("w").alias("W"))
+    out_w = w.groupBy(group, "src").agg(F.sum("w").alias("out_weight"))
     nodes = (w.select(group, F.col("src").alias("node")).unionByName(w.select(group, F.col("dst").alias("node")))
              .distinct())
     sizes = nodes.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
-    trans = (w.join(out_w, [group, "src"]).select(group, "src", "dst", (F.col("w") / F.col("W")).alias("p"))
+    trans = (w.join(out_w, [group, "src"]).select(group, "src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
              .checkpoint())
     nodes = (nodes.join(sizes, group).join(out_w.withColumnRenamed("src", "node"), [group, "node"], "left")
-             .select(group, "node", "n", F.col("W").isNull().alias("dangling")).checkpoint())
+             .select(group, "node", "n", F.col("out_weight").isNull().alias("dangling")).checkpoint())
     rank = nodes.select(group, "node", (F.lit(1.0) / F.col("n")).alias("r")).checkpoint()
-    for _ in range(max_iter):
-        flow = (rank.withColumnRenamed("node", "src").join(trans, [group, "src"])
-                .groupBy(group, F.col("dst").alias("node")).agg(F.sum(F.col("r") * F.col("p")).alias("flow")))
-        dangling = (rank.join(nodes.where("dangling"), [group, "node"])
-                    .groupBy(group).agg(F.sum("r").alias("S")))
-        new = (nodes.join(flow, [group, "node"], "left").join(dangling, group, "left")
-               .select(group, "node",
-                       (F.lit((1 - damping)) / F.col("n")
-                        + F.lit(damping) * (F.coalesce("flow", F.lit(0.0)) + F.coalesce("S", F.lit(0.0)) / F.col("n")))
-                       .alias("r"))).checkpoint()
-        delta = new.join(rank.withColumnRenamed("r", "old"), [group, "node"]).agg(
+    dangling_nodes = nodes.where("dangling").select(group, "node")
+    for _ in range(0, max_iter, CHECK_EVERY):
+        previous = rank
+        for _ in range(CHECK_EVERY):
+            flow = (rank.withColumnRenamed("node", "src").join(trans, [group, "src"])
+                    .groupBy(group, F.col("dst").alias("node")).agg(F.sum(F.col("r") * F.col("p")).alias("flow")))
+            dangling = rank.join(dangling_nodes, [group, "node"]).groupBy(group).agg(F.sum("r").alias("S"))
+            rank = (nodes.join(flow, [group, "node"], "left").join(dangling, group, "left")
+                    .select(group, "node",
+                            (F.lit(1 - damping) / F.col("n")
+                             + F.lit(damping) * (F.coalesce("flow", F.lit(0.0)) + F.coalesce("S", F.lit(0.0)) / F.col("n")))
+                            .alias("r")))
+        rank = rank.checkpoint()
+        delta = rank.join(previous.withColumnRenamed("r", "old"), [group, "node"]).agg(
             F.max(F.abs(F.col("r") - F.col("old")))).first()[0]
-        rank = new
         if delta is None or delta < tol:
             break
     return rank.select(group, F.col("node"), F.col("r").alias("rank"))
