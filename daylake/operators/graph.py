@@ -61,8 +61,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
             .select("node", F.coalesce("component", "node").alias("component")))
 
 
-# Power-iteration steps between a checkpoint and a convergence check.
-CHECK_EVERY = 5
+# Power-iteration steps between a checkpoint and a convergence check; the
+# rank frame is read twice per step, so steps are not chained unmaterialised.
+CHECK_EVERY = 1
 
 
 def pagerank(edges: DataFrame, group: str, damping: float = 0.85, tol: float = 1e-12,
