@@ -1,6 +1,6 @@
 """Event tables read from the source database over JDBC.
 
-The reference deployment reads one event day per table with a SQL subquery.
+A daily export reads one event day per table.
 Here the day filter is a half-open timestamp range applied to the relation,
 which Spark pushes into the generated SQL, and large tables can be read in
 parallel slices of a numeric column.  Credentials travel as connection
