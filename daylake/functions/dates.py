@@ -38,6 +38,13 @@ def day_start(day: dt.date | str) -> dt.datetime:
     return dt.datetime(d.year, d.month, d.day)
 
 
+def ts_literal(value: dt.datetime) -> Column:
+    """A timestamp literal written as text.  Compared with a timestamp column,
+    Spark casts the text to the column's own type (with or without time zone),
+    so the column stays uncast and the predicate reaches the scan."""
+    return F.lit(value.isoformat(sep=" "))
+
+
 def on_day(ts: Column | str, day: dt.date | str) -> Column:
     """Half-open range predicate ``day <= ts < day + 1``.
 
@@ -46,13 +53,13 @@ def on_day(ts: Column | str, day: dt.date | str) -> Column:
     """
     c = F.col(ts) if isinstance(ts, str) else ts
     start = day_start(day)
-    return (c >= F.lit(start)) & (c < F.lit(start + dt.timedelta(days=1)))
+    return (c >= ts_literal(start)) & (c < ts_literal(start + dt.timedelta(days=1)))
 
 
 def on_or_before_day(ts: Column | str, day: dt.date | str) -> Column:
     """``ts < day + 1``: on or before the given date; nulls never qualify."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return c < F.lit(day_start(day) + dt.timedelta(days=1))
+    return c < ts_literal(day_start(day) + dt.timedelta(days=1))
 
 
 def yyyymmdd(day: dt.date | str) -> str:

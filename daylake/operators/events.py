@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daylake.functions.dates import day_start, days_before, months_before, on_day, on_or_before_day
+from daylake.functions.dates import day_start, days_before, months_before, on_day, on_or_before_day, ts_literal
 
 # The daily export runs two days after the event day: rows that load later
 # than that are not part of the day's export.
@@ -31,7 +31,7 @@ def filter_event_day(df: DataFrame, day: dt.date | str, ts: str = "timestamp") -
 def filter_load_day(df: DataFrame, run_date: dt.date | str, column: str = "data_date") -> DataFrame:
     """Rows loaded exactly at midnight of the run date.  A load stamp with a
     time of day does not match, as the load day is compared untruncated."""
-    return df.where(F.col(column) == F.lit(day_start(run_date)))
+    return df.where(F.col(column) == ts_literal(day_start(run_date)))
 
 
 def filter_midnight_loads(df: DataFrame, column: str = "data_date") -> DataFrame:
