@@ -5,8 +5,9 @@ scheme of Kiveris et al. ("Connected Components in MapReduce and Beyond",
 SoCC 2014): every round is one aggregation and one join over the edge list,
 the number of rounds grows with the logarithm of the component size, and no
 node's neighbourhood is ever gathered in one place.  ``pagerank`` is the power
-iteration over a weighted edge list.  Both cut the lineage with a reliable
-checkpoint after each round, so a lost executor recomputes at most one round.
+iteration over a weighted edge list.  Both cut the lineage with a table or
+checkpoint in the shared folder after each round, so a lost executor recomputes
+at most one round.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daylake.session import checkpoint_root
+from daylake.session import checkpoint_root, saved
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -39,20 +40,28 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _undirected(moved.unionByName(own))
 
 
+def _fingerprint(e: DataFrame) -> tuple:
+    """Number of edges and an order-free sum of their hashes."""
+    row = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    return row[0], row[1]
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label each node with the least node of its connected component.
 
     ``nodes`` has a column ``node``; ``edges`` has columns ``a`` and ``b``.
     Returns ``node, component``.  Nodes without edges are their own component.
     """
-    checkpoint_root(nodes.sparkSession)
-    e = _undirected(edges).checkpoint()
+    e = saved(_undirected(edges), "edges")
+    before = _fingerprint(e)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        if before[0] == 0:
+            break
+        e = saved(_small_star(_large_star(e)), "edges")
+        after = _fingerprint(e)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At convergence every component is a star around its least node.

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing, skew-join
 # splitting, broadcast demotion) and a fixed session time zone so that dates
@@ -62,9 +62,35 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/") if hasattr(sc, "getCheckpointDir") else local
 
 
+_SESSION_FOLDERS: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/daylake-work/{name}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder path under the shared checkpoint folder.
+
+    All paths of one application share a parent folder made here, which the
+    driver's file system client deletes when the application ends.
+    """
+    app = f"{spark.sparkContext.applicationId}@{checkpoint_root(spark)}"
+    if app not in _SESSION_FOLDERS:
+        parent = f"{checkpoint_root(spark)}/daylake-work/{uuid.uuid4().hex}"
+        path = spark._jvm.org.apache.hadoop.fs.Path(parent)
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        fs.mkdirs(path)
+        fs.deleteOnExit(path)
+        _SESSION_FOLDERS[app] = parent
+    return f"{_SESSION_FOLDERS[app]}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back.
+
+    Cuts the lineage: later steps read the written columns they need, and a
+    lost executor costs a reread instead of a recomputation.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def table_path(root: str, name: str) -> str:
