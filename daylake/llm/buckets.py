@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,25 +26,32 @@ def _pairs(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def similar_groups(rows: DataFrame, sketches: DataFrame, confirm: Callable[[DataFrame, DataFrame], DataFrame],
-                   plausible: Callable[[Column, Column], Column]) -> DataFrame:
+def similar_groups(rows: DataFrame, sketches: DataFrame, plausible: Callable[[Column, Column], Column],
+                   texts: Callable[[DataFrame], DataFrame], similar: Callable[[pd.Series, pd.Series], pd.Series]) -> DataFrame:
     """Label items with the least item of their connected group.
 
     ``rows`` has one row per item and bucket: ``key`` (the bucket) and ``node`` (the
     item); ``sketches`` has ``node`` and ``sketch``.  ``plausible(sketch, sketch)`` is
-    a cheap test that no similar pair fails; ``confirm(pairs, nodes)`` keeps the pairs ``a, b`` that are
-    really similar, where ``nodes`` lists every item that can occur in them.
+    a cheap test that no similar pair fails.  ``texts(nodes)`` gives ``node, text`` for
+    the items in question, and ``similar`` decides on two columns of such texts.
     Returns ``node, component`` for the items that share a bucket with another.
     """
+    decide = F.pandas_udf(similar, "boolean")
     leaders = saved(rows.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
                     .where("leader < last").select("key", "leader"), "leaders")
     members = saved(rows.join(leaders, "key"), "members")
     nodes = saved(members.select("node").distinct(), "nodes")
     mates = saved(members.join(sketches.join(nodes, "node", "left_semi"), "node"), "mates")
     leads = mates.where("node = leader").select("key", F.col("sketch").alias("lead_sketch"))
+    contents = saved(texts(nodes), "contents")
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        side = lambda name: contents.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
+        return pairs.join(side("b"), "b").join(side("a"), "a").where(decide("text_a", "text_b")).select("a", "b").distinct()
+
     first = (mates.where("node > leader").join(leads, "key").where(plausible(F.col("sketch"), F.col("lead_sketch")))
              .select(*_pairs(F.col("node"), F.col("leader"))).distinct())
-    links = saved(confirm(first, nodes), "links")
+    links = saved(confirm(first), "links")
     labels = saved(connected_components(nodes, links), "labels")
 
     grouped = mates.select("key", "node", "sketch").join(labels, "node")
@@ -57,7 +65,7 @@ def similar_groups(rows: DataFrame, sketches: DataFrame, confirm: Callable[[Data
     right = open_.select("key", F.col("node").alias("y"), F.col("component").alias("cy"), F.col("sketch").alias("sy"))
     rest = (left.join(right, "key").where((F.col("cx") != F.col("cy")) & plausible(F.col("sx"), F.col("sy")))
             .select(*_pairs(F.col("x"), F.col("y"))).distinct())
-    more = saved(confirm(rest, nodes), "links")
+    more = saved(confirm(rest), "links")
     if more.isEmpty():
         return labels
     # Link the groups themselves: each group is represented by its least item.

@@ -121,14 +121,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = classes.select(F.explode("s.bands").alias("key"), "node")
     sketches = classes.select("node", F.col("s.bits").alias("sketch"))
 
-    similar = F.pandas_udf(_similar, "boolean")
+    def texts(nodes: DataFrame) -> DataFrame:
+        return docs.join(nodes, F.col("doc_id") == F.col("node"), "left_semi").select(F.col("doc_id").alias("node"), "text")
 
-    def confirm(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-        texts = docs.join(nodes, F.col("doc_id") == F.col("node"), "left_semi")
-        side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-        return pairs.join(side("b"), "b").join(side("a"), "a").where(similar("text_a", "text_b")).select("a", "b").distinct()
-
-    groups = similar_groups(rows, sketches, confirm, _bits_close)
+    groups = similar_groups(rows, sketches, _bits_close, texts, _similar)
     labelled = classes.join(groups, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component"))
     return (features.select("doc_id", *same_set).join(labelled, same_set, "left")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")))
