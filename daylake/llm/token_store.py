@@ -35,6 +35,7 @@ from daylake.session import saved, work_dir
 
 KEYS_PER_BUCKET = 50_000
 PLACES_PER_KEY = 2
+PARTS_AT_ONCE = 2000
 _ENTRY = "doc_id long, copy long, part int, shard string, offset long, n_tokens long"
 
 
@@ -53,11 +54,22 @@ def _library_encoder(tokenizer_json: str) -> PieceEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(parts: list[str]) -> Iterator[bytes]:
-        for encoding in tokenizer.encode_batch_fast(parts, add_special_tokens=False):
-            yield np.array(encoding.ids, dtype=np.uint32).tobytes()
+    specials = special_tokens(tokenizer_json)
+    if not specials:
+        return PieceEncoder(lambda parts: (np.array(e.ids, np.uint32).tobytes() for e in
+                                           tokenizer.encode_batch_fast(parts, add_special_tokens=False)), specials)
+    between, mark = next(iter(specials.items()))
 
-    return PieceEncoder(encode, special_tokens(tokenizer_json))
+    def encode(parts: list[str]) -> Iterator[bytes]:
+        # Many short parts go through the library as one text, told apart by a special token.
+        for start in range(0, len(parts), PARTS_AT_ONCE):
+            joined = between.join(parts[start:start + PARTS_AT_ONCE])
+            ids = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype=np.uint32)
+            cuts, raw = 4 * np.flatnonzero(ids == mark), ids.tobytes()
+            for begin, end in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(raw)]):
+                yield raw[begin:end]
+
+    return PieceEncoder(encode, specials)
 
 
 def build_slots(keys: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
