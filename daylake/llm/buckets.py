@@ -4,8 +4,9 @@ Items that fall into one bucket are only candidates.  Comparing all pairs of a
 bucket is quadratic, so the work is done in two passes that together miss no
 connection between bucket mates:
 
-1. every member is compared with the least member of its bucket, which joins
-   nearly all truly similar items after one linear pass;
+1. every member is compared with the leader of its bucket, a member picked by a hash
+   so that the buckets of a large group have different leaders; this joins nearly
+   all truly similar items after one linear pass;
 2. in the buckets that still hold several groups, each member outside the
    largest group is compared with the members of the other groups.
 """
@@ -37,8 +38,9 @@ def similar_groups(rows: DataFrame, sketches: DataFrame, plausible: Callable[[Co
     Returns ``node, component`` for the items that share a bucket with another.
     """
     decide = F.pandas_udf(similar, "boolean")
-    leaders = saved(rows.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-                    .where("leader < last").select("key", "leader"), "leaders")
+    leaders = saved(rows.groupBy("key").agg(F.min_by("node", F.xxhash64("node", "key")).alias("leader"),
+                                           F.min("node").alias("low"), F.max("node").alias("high"))
+                    .where("low < high").select("key", "leader"), "leaders")
     members = saved(rows.join(leaders, "key"), "members")
     nodes = saved(members.select("node").distinct(), "nodes")
     mates = saved(members.join(sketches.join(nodes, "node", "left_semi"), "node"), "mates")
@@ -49,7 +51,7 @@ def similar_groups(rows: DataFrame, sketches: DataFrame, plausible: Callable[[Co
         side = lambda name: contents.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
         return pairs.join(side("b"), "b").join(side("a"), "a").where(decide("text_a", "text_b")).select("a", "b").distinct()
 
-    first = (mates.where("node > leader").join(leads, "key").where(plausible(F.col("sketch"), F.col("lead_sketch")))
+    first = (mates.where("node != leader").join(leads, "key").where(plausible(F.col("sketch"), F.col("lead_sketch")))
              .select(*_pairs(F.col("node"), F.col("leader"))).distinct())
     links = saved(confirm(first), "links")
     labels = saved(connected_components(nodes, links), "labels")

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.llm.buckets import similar_groups
@@ -29,9 +29,9 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 # 32 bands of 4 coordinates miss a pair at similarity 0.75 about 5 times in a million.
 SKETCH, BAND = 128, 4
-# One bit per coordinate: a pair at 0.75 differs in 16 bits on average (standard
-# deviation 3.7), unrelated documents in 64.
-MAX_BITS_APART = 40
+# Two bits per coordinate: a pair at 0.75 differs in 32 bits on average (standard
+# deviation 6.3), unrelated documents in 128.
+MAX_BITS_APART = 64
 
 _RANDOM = np.random.default_rng(20170707)
 _PLACES = _RANDOM.integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
@@ -82,7 +82,7 @@ def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             coords = sketch(s)
             bands = mix((coords.reshape(-1, BAND) * _COORDS).sum(axis=1, dtype=np.uint64) + _BANDS)
-            bits = np.packbits((mix(coords) & np.uint64(1)).astype(np.uint8))
+            bits = np.packbits((mix(coords)[:, None] >> np.arange(2, dtype=np.uint64) & np.uint64(1)).astype(np.uint8))
             rows.append((doc_id, len(s), int(s.sum(dtype=np.uint64).view(np.int64)),
                          int(mix(s).sum(dtype=np.uint64).view(np.int64)), bands.view(np.int64), bits.view(np.int64)))
         yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "sum1", "sum2", "bands", "bits"]).astype({"doc_id": "Int64"})
@@ -99,8 +99,12 @@ def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=bool)
 
 
-def _bits_close(x, y):
-    return F.bit_count(x[0].bitwiseXOR(y[0])) + F.bit_count(x[1].bitwiseXOR(y[1])) <= MAX_BITS_APART
+def _plausible(x: Column, y: Column) -> Column:
+    """Sketches close enough and sets (their sizes come last) not too unequal."""
+    apart = [F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(SKETCH // 32)]
+    size = SKETCH // 32
+    return ((sum(apart[1:], apart[0]) <= MAX_BITS_APART)
+            & (100 * F.least(x[size], y[size]) >= SIMILARITY_PERCENT * F.greatest(x[size], y[size])))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -119,12 +123,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = saved(features.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
                     .agg(F.min("doc_id").alias("node"), F.min_by(F.struct("bands", "bits"), "doc_id").alias("s")), "classes")
     rows = classes.select(F.explode("s.bands").alias("key"), "node")
-    sketches = classes.select("node", F.col("s.bits").alias("sketch"))
+    sketches = classes.select("node", F.array_append("s.bits", F.col("n_shingles")).alias("sketch"))
 
     def texts(nodes: DataFrame) -> DataFrame:
         return docs.join(nodes, F.col("doc_id") == F.col("node"), "left_semi").select(F.col("doc_id").alias("node"), "text")
 
-    groups = similar_groups(rows, sketches, _bits_close, texts, _similar)
+    groups = similar_groups(rows, sketches, _plausible, texts, _similar)
     labelled = classes.join(groups, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component"))
     return (features.select("doc_id", *same_set).join(labelled, same_set, "left")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")))
