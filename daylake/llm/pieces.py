@@ -7,6 +7,7 @@ own.  Parts repeat a lot, hence their ids are remembered between texts.
 
 from __future__ import annotations
 
+import itertools
 import json
 import re
 from collections.abc import Callable, Iterable, Sequence
@@ -39,8 +40,9 @@ class PieceEncoder:
 
     def _ids(self, memory: dict[str, bytes], parts: list[str], lead: str) -> list[bytes]:
         """Ids of each part with ``lead`` before it, from memory where possible."""
-        if len(memory) > REMEMBERED:
-            memory.clear()
+        while len(memory) > REMEMBERED:  # frequent parts came first and stay
+            for part in list(itertools.islice(reversed(memory), REMEMBERED // 2)):
+                del memory[part]
         found = list(map(memory.get, parts))
         missing = [i for i, ids in enumerate(found) if ids is None]
         if missing:
@@ -66,7 +68,7 @@ class PieceEncoder:
         """Token ids of each text; a null text has none."""
         out: list[np.ndarray] = []
         for run in slices(len(t or "") for t in texts):
-            stretches = [self._special.split(t) if self._special and self._special.search(t) else [t]
+            stretches = [self._special.split(t) if any(s in t for s in self._specials) else [t]
                          for t in (t or "" for t in texts[run])]
             plain = [s for parts in stretches for s in parts if s and s not in self._specials]
             ids = iter(self._stretch(plain))

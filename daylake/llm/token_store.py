@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -190,7 +191,7 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0) -
         with files.open_output_stream(f"{root}/{shard}") as out:
             for batch in batches:
                 ids, texts = batch.column("doc_id").to_pylist(), batch.column("text")
-                for run in slices(map(len, texts.to_pylist())):
+                for run in slices(pc.binary_length(texts).to_pylist()):
                     rows = []
                     for doc_id, tokens in zip(ids[run], encoder.encode(texts[run.start:run.stop].to_pylist())):
                         copy = copy + 1 if last == (doc_id,) else 0
