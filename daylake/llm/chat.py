@@ -25,7 +25,7 @@ START, SAYS, END = "<|start|>", "<|says|>", "<|end|>"
 
 def escape(text: Column) -> Column:
     """``text`` without anything that reads as a control string."""
-    return F.regexp_replace(text, r"<(?=[|\\])", r"<\\\\")
+    return F.regexp_replace(text, r"<(?=[|\\])", r"<\\")
 
 
 def unescape(text: Column) -> Column:

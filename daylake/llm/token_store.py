@@ -135,8 +135,11 @@ class TokenStore:
                 shard=row["shards"][np.frombuffer(row["shard"], np.int32)[at]],
                 **{c: np.frombuffer(row[c], np.int64)[at] for c in ("offset", "n_tokens", "start")})
 
-        return (self._bucketed(keys).groupBy("bucket").cogroup(self.index.groupBy("bucket"))
-                .applyInPandas(look_up, "doc_id long, copy long, shard string, offset long, n_tokens long, start long"))
+        # Ids pass through pandas as text, which has room for nulls and for large numbers.
+        asked = self._bucketed(keys).withColumn("doc_id", F.col("doc_id").cast("string"))
+        return (asked.groupBy("bucket").cogroup(self.index.groupBy("bucket"))
+                .applyInPandas(look_up, "doc_id string, copy long, shard string, offset long, n_tokens long, start long")
+                .withColumn("doc_id", F.col("doc_id").cast("long")))
 
     def read(self, keys: DataFrame) -> DataFrame:
         """Token ids of the documents ``doc_id, copy``.
@@ -151,16 +154,15 @@ class TokenStore:
             files, root = _open_folder(folder)
             name, file = None, None
             for batch in batches:
-                rows = batch.to_pandas()
-                for run in slices(rows["n_tokens"]):
-                    part, ids = rows.iloc[run], []
-                    for shard, offset, n in zip(part["shard"], part["offset"], part["n_tokens"]):
+                for run in slices(batch.column("n_tokens").to_pylist()):
+                    part, ids = batch.slice(run.start, run.stop - run.start), []
+                    for shard, offset, n in zip(*(part.column(c).to_pylist() for c in ("shard", "offset", "n_tokens"))):
                         if shard != name:
                             name, file = shard, files.open_input_file(f"{root}/{shard}")
                         raw = file.read_at(n * dtype.itemsize, offset * dtype.itemsize)
                         ids.append(np.frombuffer(raw, dtype).astype("<u4").tobytes())
-                    yield pa.RecordBatch.from_pandas(part[["doc_id", "copy", "start", "n_tokens"]].assign(ids=ids),
-                                                     preserve_index=False)
+                    kept = ["doc_id", "copy", "start", "n_tokens"]
+                    yield pa.RecordBatch.from_arrays([*map(part.column, kept), pa.array(ids, pa.binary())], names=[*kept, "ids"])
 
         return found.mapInArrow(fetch, "doc_id long, copy long, start long, n_tokens long, ids binary")
 
