@@ -74,31 +74,12 @@ def is_single_json_value(line: Column | str) -> Column:
 
 
 def is_json_object(line: Column | str) -> Column:
-    """True when the text is exactly one JSON object."""
-    return F.json_object_keys(_col(line)).isNotNull() & is_single_json_value(line)
+    """True when the text is exactly one JSON object in standard notation.
 
-
-def csv_field_pattern(fields: int) -> str:
-    """Regex capturing the first ``fields`` comma-separated CSV fields.
-
-    Each field is either quoted (group 2k+1, doubled quotes inside) or plain
-    (group 2k+2, no comma)."""
-    field = r'(?:"((?:[^"]|"")*)"|([^,]*))'
-    return "^" + field + "".join(r"(?:," + field + ")?" for _ in range(fields - 1))
-
-
-def csv_field(line: Column | str, index: int, fields: int = 2) -> Column:
-    """Field ``index`` (0-based) of a CSV line: quotes removed, commas inside
-    quotes kept, outer spaces kept; an empty unquoted field is null."""
-    pattern = csv_field_pattern(fields)
-    quoted = F.regexp_extract(_col(line), pattern, 2 * index + 1)
-    plain = F.regexp_extract(_col(line), pattern, 2 * index + 2)
-    # regexp_extract gives '' for a group that did not take part in the match;
-    # a quoted field is recognised by its opening quote at the field start.
-    starts_quoted = F.regexp_extract(_col(line), _field_start_pattern(index), 1) == '"'
-    return F.when(starts_quoted, F.regexp_replace(quoted, '""', '"')).otherwise(F.nullif(plain, F.lit("")))
-
-
-def _field_start_pattern(index: int) -> str:
-    field = r'(?:"(?:[^"]|"")*"|[^,]*)'
-    return "^" + "".join(field + "," for _ in range(index)) + '(.?)'
+    As the value of a field of another object, text with a surplus closing brace
+    shows up as a syntax error or a second field.
+    """
+    inside = F.json_object_keys(F.concat(F.lit('{"v":'), _col(line), F.lit("}")))
+    strict = F.from_json(_col(line), "map<string, string>", {"allowSingleQuotes": "false"})
+    return (F.json_object_keys(_col(line)).isNotNull() & is_single_json_value(line)
+            & F.coalesce(F.size(inside) == 1, F.lit(False)) & strict.isNotNull())

@@ -68,7 +68,7 @@ def conform_columns(df: DataFrame, text: tuple[str, ...], time: tuple[str, ...]
         if name in text_set:
             c = c.cast("string")
         elif name in time_set:
-            c = c.cast("timestamp")
+            c = c.try_cast("timestamp")
         out.append(c.alias(name))
     return df.select(*out)
 

@@ -113,4 +113,6 @@ def pagerank(edges: DataFrame, group: str, damping: float = 0.85, tol: float = 1
             F.max(F.abs(F.col("r") - F.col("old")))).first()[0]
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not converge in {max_iter} steps")
     return rank.select(group, F.col("node"), F.col("r").alias("rank"))

@@ -141,9 +141,12 @@ def heavy_hitter_visitors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_page_views(spark: SparkSession, root: str) -> DataFrame:
-    """A repeatable 1% Bernoulli sample of page-view rows."""
-    return read_table(spark, root, "page_view").sample(withReplacement=False, fraction=SAMPLE_FRACTION,
-                                                       seed=SAMPLE_SEED)
+    """A repeatable 1% Bernoulli sample of page-view rows.
+
+    A row's place in its file decides, so the sample does not depend on how the
+    files are split into tasks."""
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(SAMPLE_SEED))
+    return read_table(spark, root, "page_view").where(F.pmod(place, F.lit(1_000_000)) < int(SAMPLE_FRACTION * 1_000_000))
 
 
 def approx_unique_visitors_site_day(spark: SparkSession, root: str) -> DataFrame:

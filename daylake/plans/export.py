@@ -22,7 +22,7 @@ from daylake.operators.conform import conform, contract_columns
 from daylake.operators.events import derive_partition_date, export_day, filter_event_day
 from daylake.plans.report import SAMPLE_RUN_DATE
 from daylake.session import work_dir
-from daylake.sinks.files import write_partitioned
+from daylake.sinks.files import path_exists, write_partitioned
 from daylake.sources.lake import lake_folder, read_lake_partition, read_lake_table
 from daylake.sources.tables import EVENT_TABLES, TableSource
 
@@ -57,7 +57,7 @@ def export_table_day(source, table: str, day: dt.date | str, lake: str, mode: st
         log.warning("no rows for %s on %s; nothing written", table, as_date(day))
         return 0, EMPTY
     obs = Observation(f"export_{table}")
-    write_partitioned(rows, f"{lake.rstrip('/')}/{lake_folder(table)}", mode, observation=obs)
+    write_partitioned(rows, f"{lake.rstrip('/')}/{lake_folder(table)}", mode, rebalance=True, observation=obs)
     return int(obs.get["rows"]), WRITTEN
 
 
@@ -136,7 +136,9 @@ def backfill_table_day(spark: SparkSession, root: str, table: str = SAMPLE_BACKF
 
 def lake_day_counts(spark: SparkSession, lake: str, tables=EVENT_TABLES) -> DataFrame:
     """``table, partition_date, rows`` of a lake (counts use Parquet footers only)."""
-    frames = [read_lake_table(spark, lake, t).groupBy("partition_date").agg(F.count(F.lit(1)).alias("rows"))
+    # Only the partition column is asked for, so a table without any file counts as empty.
+    table = lambda t: spark.read.schema("partition_date date").parquet(f"{lake.rstrip('/')}/{lake_folder(t)}")
+    frames = [table(t).groupBy("partition_date").agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(t).alias("table"), "partition_date", "rows") for t in tables]
     out = frames[0]
     for f in frames[1:]:
@@ -174,10 +176,8 @@ def resume_export(spark: SparkSession, source, lake: str, run_date: dt.date | st
         if row.status == FAILED:
             out.append((row.table, None, FAILED))
             continue
-        try:
-            n = read_lake_partition(spark, lake, row.table, day.isoformat()).count()
-        except Exception:  # the partition does not exist
-            n = 0
+        partition = f"{lake.rstrip('/')}/{lake_folder(row.table)}/partition_date={day.isoformat()}"
+        n = read_lake_partition(spark, lake, row.table, day.isoformat()).count() if path_exists(spark, partition) else 0
         out.append((row.table, n, row.status))
     return spark.createDataFrame(out, "table string, lake_rows bigint, status string")
 
@@ -204,10 +204,13 @@ def publish_dataset(spark: SparkSession, src: str, dst: str, tables=EVENT_TABLES
     Same-named partitions in the destination are replaced, others stay, and
     the source is left as it is.  Counts per partition are verified by reading
     both sides after the copy."""
-    for table in tables:
+    filled = {r[0] for r in lake_day_counts(spark, src, tables).select("table").distinct().collect()}
+    for table in sorted(filled):
         write_partitioned(read_lake_table(spark, src, table), f"{dst.rstrip('/')}/{lake_folder(table)}", "replace")
     source_counts = lake_day_counts(spark, src, tables).withColumnRenamed("rows", "source_rows")
-    published = lake_day_counts(spark, dst, tables).withColumnRenamed("rows", "published_rows")
+    if not filled:
+        return spark.createDataFrame([], "table string, partition_date date, source_rows bigint, published_rows bigint, ok boolean")
+    published = lake_day_counts(spark, dst, sorted(filled)).withColumnRenamed("rows", "published_rows")
     return (source_counts.join(published, ["table", "partition_date"], "left")
             .withColumn("ok", F.coalesce(F.col("source_rows") == F.col("published_rows"), F.lit(False))))
 

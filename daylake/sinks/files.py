@@ -50,13 +50,19 @@ def write_day(df: DataFrame, path: str, day: dt.date | str, mode: str = "error",
     """Write all rows into the one partition ``partition_date=day``.
 
     ``error`` fails when that partition already exists (other days do not
-    matter); ``replace`` overwrites it; ``append`` adds to it.
+    matter); ``replace`` overwrites it, also with no rows; ``append`` adds to it.
     """
     day_text = str(day)
     if mode == "error":
         if path_exists(df.sparkSession, f"{path.rstrip('/')}/{PARTITION_COLUMN}={day_text}"):
             raise FileExistsError(f"partition {PARTITION_COLUMN}={day_text} already exists in {path}")
         mode = "append"
+    if mode == "replace":
+        # Dynamic overwrite leaves a partition alone that gets no rows.
+        rows = df.observe(observation, F.count(F.lit(1)).alias("rows")) if observation is not None else df
+        (rows.drop(PARTITION_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .parquet(f"{path.rstrip('/')}/{PARTITION_COLUMN}={day_text}"))
+        return
     rows = df.withColumn(PARTITION_COLUMN, F.lit(day_text).cast("date"))
     write_partitioned(rows, path, mode, observation=observation)
 
@@ -73,18 +79,3 @@ def write_csv(df: DataFrame, path: str) -> None:
      .option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
      .csv(path))
-
-
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read back a folder written by ``write_csv`` with its schema.
-
-    An unquoted empty field is null and a quoted one (``""``) is empty text; the
-    reader's null marker is set to a character that never occurs so that the
-    two stay apart."""
-    return (spark.read.schema(schema)
-            .option("header", False)
-            .option("nullValue", "\u0000")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-            .csv(path))

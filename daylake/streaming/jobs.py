@@ -35,10 +35,19 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-def read_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files arriving in ``source`` in name order."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+# The file source forgets, and skips, files older than this next to the newest
+# one; every file has to be read once, however late it arrives.
+FILE_AGE = "36500d"
+
+
+def _arriving(spark: SparkSession, files_per_batch: int | None):
+    reader = spark.readStream.option("maxFileAge", FILE_AGE)
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+
+
+def read_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files arriving in ``source``, oldest modification first."""
+    return _arriving(spark, files_per_batch).schema(schema).parquet(source)
 
 
 def stream_report(page_views: DataFrame) -> DataFrame:
@@ -94,14 +103,15 @@ def feed_identity_stream(lines: DataFrame) -> DataFrame:
     return identity_rows(parsed, "partition_date")
 
 
-def run_identity_ingest(spark: SparkSession, feed_dir: str, checkpoint: str, table: str) -> DataFrame:
+def run_identity_ingest(spark: SparkSession, feed_dir: str, checkpoint: str, table: str,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Ingest feed files (``<feed_dir>/<prefix>/<yyyyMMdd>...json.gz``) as they
     arrive, appending identity rows partitioned by feed day.
 
     The file source records every file it has read in the checkpoint, so each
     file is read once across restarts, also when a file of the same name
     arrives again; the Parquet sink commits each batch exactly once."""
-    lines = (spark.readStream.format("text").option("maxFilesPerTrigger", 1)
+    lines = (_arriving(spark, files_per_batch).format("text")
              .load(f"{feed_dir.rstrip('/')}/*/*.json.gz")
              .select(F.substring_index(F.col("_metadata.file_path"), "/", -2).alias("file_name"),
                      F.col("value").alias("line")))
@@ -109,4 +119,4 @@ def run_identity_ingest(spark: SparkSession, feed_dir: str, checkpoint: str, tab
              .partitionBy("partition_date").option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start(table))
     run_to_end(query)
-    return spark.read.parquet(table).select("UUID", "key", "Value", "partition_date")
+    return spark.read.schema("UUID string, key string, Value string, partition_date date").parquet(table)
