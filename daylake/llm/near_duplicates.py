@@ -9,7 +9,10 @@ filled, while large sets are done after one pass.  Two sketches agree in a
 coordinate with a probability equal to the sets' Jaccard similarity.
 
 Exact copies collapse first.  Sketches are cut into bands, documents that share
-a band are candidates, and the full shingle sets decide.
+a band are candidates, and the full shingle sets decide.  Before that, an odd
+sketch (Mitzenmacher, Pagh, Pham, WWW 2014) sorts out pairs in a large group of edited
+copies that are not similar enough: each shingle flips one bit, so two sketches never
+differ in more bits than the sets do in shingles.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ SKETCH, BAND = 128, 4
 # Two bits per coordinate: a pair at 0.75 differs in 32 bits on average (standard
 # deviation 6.3), unrelated documents in 128.
 MAX_BITS_APART = 64
+# Bits of the odd sketch.
+PARITIES = 1024
 
 _RANDOM = np.random.default_rng(20170707)
 _PLACES = _RANDOM.integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
@@ -72,6 +77,12 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return bins
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """The odd sketch of a set as 64-bit integers: each shingle flips one of ``PARITIES`` bits."""
+    flips = np.bincount((shingles % np.uint64(PARITIES)).astype(np.intp), minlength=PARITIES)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
 def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -84,7 +95,7 @@ def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             bands = mix((coords.reshape(-1, BAND) * _COORDS).sum(axis=1, dtype=np.uint64) + _BANDS)
             bits = np.packbits((mix(coords)[:, None] >> np.arange(2, dtype=np.uint64) & np.uint64(1)).astype(np.uint8))
             rows.append((doc_id, len(s), int(s.sum(dtype=np.uint64).view(np.int64)),
-                         int(mix(s).sum(dtype=np.uint64).view(np.int64)), bands.view(np.int64), bits.view(np.int64)))
+                         int(mix(s).sum(dtype=np.uint64).view(np.int64)), bands.view(np.int64), np.concatenate([bits.view(np.int64), parities(s)])))
         yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "sum1", "sum2", "bands", "bits"]).astype({"doc_id": "Int64"})
 
 
@@ -101,10 +112,13 @@ def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def _plausible(x: Column, y: Column) -> Column:
     """Sketches close enough and sets (their sizes come last) not too unequal."""
-    apart = [F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(SKETCH // 32)]
-    size = SKETCH // 32
-    return ((sum(apart[1:], apart[0]) <= MAX_BITS_APART)
-            & (100 * F.least(x[size], y[size]) >= SIMILARITY_PERCENT * F.greatest(x[size], y[size])))
+    size = SKETCH // 32 + PARITIES // 64
+    apart = [F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(size)]
+    coordinates, flipped = apart[:SKETCH // 32], apart[SKETCH // 32:]
+    # Of two sets with similarity p/100, (100 - p) / (100 + p) of all shingles are in one set only.
+    return ((100 * F.least(x[size], y[size]) >= SIMILARITY_PERCENT * F.greatest(x[size], y[size]))
+            & (sum(coordinates[1:], coordinates[0]) <= MAX_BITS_APART)
+            & ((100 + SIMILARITY_PERCENT) * sum(flipped[1:], flipped[0]) <= (100 - SIMILARITY_PERCENT) * (x[size] + y[size])))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
