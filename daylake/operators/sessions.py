@@ -2,10 +2,9 @@
 
 A window partitioned by visitor alone sends all of a visitor's rows to one
 task; a crawler with a third of the traffic would then stall the job.  These
-operators partition their windows by visitor *and day*, and carry what crosses
-a day boundary (the previous view time, the open session, the running count)
-through a small per-visitor-day table, whose size is bounded by the number of
-active days per visitor.
+operators work inside short time slots of a visitor, and carry what crosses a
+slot (the open session, the running count, the last touch) through a table with
+one row per visitor and active slot, which grows with time and not with traffic.
 """
 
 from __future__ import annotations
@@ -17,10 +16,6 @@ from pyspark.sql import functions as F
 SESSION_GAP_SECONDS = 1800
 
 
-def _seconds_between(earlier, later):
-    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1_000_000)
-
-
 def _micros(ts: str):
     """Microseconds since the epoch of the wall-clock value; monotonic and
     independent of the session time zone, for numeric range frames."""
@@ -28,60 +23,44 @@ def _micros(ts: str):
                             F.col(ts).cast("timestamp_ntz"))
 
 
-def sessionize(views: DataFrame, key: str = "track_id", ts: str = "timestamp",
-               gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Derive inactivity sessions.
-
-    ``views`` needs non-null ``key`` and ``ts``.  Returns the input rows with
-    ``_start_us``: the time, in epoch microseconds, of the view that opened the
-    row's session.  Views with equal times always share a session.
-    """
-    gap = gap_seconds * 1_000_000
-    rows = views.withColumn("_day", F.to_date(F.col(ts))).withColumn("_us", _micros(ts))
-    in_day = Window.partitionBy(key, "_day").orderBy("_us")
-    rows = rows.withColumn("_prev", F.max("_us").over(in_day.rangeBetween(Window.unboundedPreceding, -1)))
-    inner_start = F.col("_prev").isNotNull() & (F.col("_us") - F.col("_prev") > gap)
-    days = rows.groupBy(key, "_day").agg(
-        F.min("_us").alias("_first"), F.max("_us").alias("_last"),
-        F.max(F.when(inner_start, F.col("_us"))).alias("_inner_start"))
-    by_day = Window.partitionBy(key).orderBy("_day")
-    days = days.withColumn("_prev_last", F.lag("_last").over(by_day))
-    days = days.withColumn("_first_starts", F.col("_prev_last").isNull()
-                           | (F.col("_first") - F.col("_prev_last") > gap))
-    days = days.withColumn("_day_last_start", F.coalesce("_inner_start", F.when(F.col("_first_starts"), F.col("_first"))))
-    days = days.withColumn("_carried", F.last("_day_last_start", ignorenulls=True).over(
-        by_day.rowsBetween(Window.unboundedPreceding, -1)))
-    joined = rows.join(days.select(key, "_day", "_first_starts", "_carried"), [key, "_day"])
-    starts = F.when(F.col("_prev").isNull(), F.col("_first_starts")).otherwise(inner_start)
-    running = F.max(F.when(starts, F.col("_us"))).over(in_day.rangeBetween(Window.unboundedPreceding, 0))
-    start_us = F.coalesce(running, F.col("_carried"))
-    return (joined.withColumn("_start_us", start_us)
-            .drop("_day", "_prev", "_first_starts", "_carried"))
+def _minute(ts: str):
+    """Number of the wall-clock minute, the slot of ordered work."""
+    return F.floor(_micros(ts) / F.lit(60_000_000))
 
 
 def session_rows(views: DataFrame, key: str = "track_id", ts: str = "timestamp",
                  gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """One row per derived session: ``key, session_start, session_end, views``."""
-    return (sessionize(views.select(key, ts), key, ts, gap_seconds)
-            .groupBy(key, "_start_us")
-            .agg(F.min(ts).alias("session_start"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("views"))
+    """One row per inactivity session: ``key, session_start, session_end, views``.
+
+    ``views`` needs non-null ``key`` and ``ts``.  Views in one slot as wide as the
+    gap always share a session, so only slots are put in order.
+    """
+    gap = gap_seconds * 1_000_000
+    slots = (views.select(key, ts, _micros(ts).alias("_us")).groupBy(key, F.floor(F.col("_us") / F.lit(gap)).alias("_slot"))
+             .agg(F.min(ts).alias("_from"), F.max(ts).alias("_to"), F.min("_us").alias("_first"), F.max("_us").alias("_last"),
+                  F.count(F.lit(1)).alias("_n")))
+    in_order = Window.partitionBy(key).orderBy("_slot")
+    previous = F.lag("_last").over(in_order)
+    slots = slots.withColumn("_start", F.when(previous.isNull() | (F.col("_first") - previous > gap), F.col("_first")))
+    return (slots.withColumn("_start", F.max("_start").over(in_order)).groupBy(key, "_start")
+            .agg(F.min("_from").alias("session_start"), F.max("_to").alias("session_end"), F.sum("_n").alias("views"))
             .select(key, "session_start", "session_end", "views"))
 
 
 def sequence_number(rows: DataFrame, key: str, ts: str, *order: str, name: str = "seq") -> DataFrame:
     """Number each key's rows 1, 2, ... in (ts, *order) order.
 
-    Rows are numbered inside (key, day) windows; each day's offset is the
-    running count of the key's earlier days, from the per-key-day table.
+    Rows are numbered inside (key, minute) windows; each minute's offset is the
+    running count of the key's earlier minutes.
     """
-    rows = rows.withColumn("_day", F.to_date(F.col(ts)))
-    local = F.row_number().over(Window.partitionBy(key, "_day").orderBy(ts, *order))
-    counts = rows.groupBy(key, "_day").agg(F.count(F.lit(1)).alias("_n"))
+    rows = rows.withColumn("_slot", _minute(ts))
+    local = F.row_number().over(Window.partitionBy(key, "_slot").orderBy(ts, *order))
+    counts = rows.groupBy(key, "_slot").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(
-        Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (rows.withColumn("_local", local).join(offsets.select(key, "_day", "_offset"), [key, "_day"])
+        Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (rows.withColumn("_local", local).join(offsets.select(key, "_slot", "_offset"), [key, "_slot"])
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_day", "_local", "_offset"))
+            .drop("_slot", "_local", "_offset"))
 
 
 def latest_touch_at_or_before(events: DataFrame, touches: DataFrame, key: str, ts: str,
@@ -89,9 +68,8 @@ def latest_touch_at_or_before(events: DataFrame, touches: DataFrame, key: str, t
     """As-of join: for each event row, the key's latest touch with time at or
     before the event's ``ts`` (ties: greatest ``id``), as struct ``touch``.
 
-    Events and touches are unioned and scanned in (key, day) windows; touches
-    of earlier days arrive through a running maximum over the per-key-day
-    table.  ``touches`` needs ``key, ts, id`` and ``touch_fields``.
+    Events and touches are unioned and scanned in (key, minute) windows; touches
+    of earlier minutes arrive through a running maximum over one row per minute.  ``touches`` needs ``key, ts, id`` and ``touch_fields``.
     """
     touch_struct = F.struct(F.col(ts).alias("touch_time"), F.col("id"), *[F.col(f) for f in touch_fields])
     t = touches.select(key, ts, F.lit(0).alias("_kind"), touch_struct.alias("_t"))
@@ -100,12 +78,12 @@ def latest_touch_at_or_before(events: DataFrame, touches: DataFrame, key: str, t
                       *event_cols)
     for c in event_cols:
         t = t.withColumn(c, F.lit(None).cast(events.schema[c].dataType))
-    both = t.unionByName(e).withColumn("_day", F.to_date(F.col(ts)))
-    in_day = Window.partitionBy(key, "_day").orderBy(ts, "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    both = both.withColumn("_same_day", F.max("_t").over(in_day))
-    days = both.groupBy(key, "_day").agg(F.max("_t").alias("_day_last"))
-    days = days.withColumn("_before", F.max("_day_last").over(
-        Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)))
-    out = (both.where(F.col("_kind") == 1).join(days.select(key, "_day", "_before"), [key, "_day"])
-           .withColumn("touch", F.coalesce("_same_day", "_before")))
+    both = t.unionByName(e).withColumn("_slot", _minute(ts))
+    in_slot = Window.partitionBy(key, "_slot").orderBy(ts, "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    both = both.withColumn("_same_slot", F.max("_t").over(in_slot))
+    slots = both.groupBy(key, "_slot").agg(F.max("_t").alias("_slot_last"))
+    slots = slots.withColumn("_before", F.max("_slot_last").over(
+        Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)))
+    out = (both.where(F.col("_kind") == 1).join(slots.select(key, "_slot", "_before"), [key, "_slot"])
+           .withColumn("touch", F.coalesce("_same_slot", "_before")))
     return out.select(key, ts, *event_cols, "touch")
