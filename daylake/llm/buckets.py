@@ -45,9 +45,10 @@ def similar_groups(rows: DataFrame, sketches: DataFrame, plausible: Callable[[Co
     nodes = saved(members.select("node").distinct(), "nodes")
     mates = saved(members.join(sketches.join(nodes, "node", "left_semi"), "node"), "mates")
     leads = mates.where("node = leader").select("key", F.col("sketch").alias("lead_sketch"))
-    contents = saved(texts(nodes), "contents")
 
     def confirm(pairs: DataFrame) -> DataFrame:
+        pairs = saved(pairs, "pairs")
+        contents = saved(texts(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "contents")
         side = lambda name: contents.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
         return pairs.join(side("b"), "b").join(side("a"), "a").where(decide("text_a", "text_b")).select("a", "b").distinct()
 

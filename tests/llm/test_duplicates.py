@@ -66,6 +66,32 @@ def test_one_occurrence_of_each_line_stays(spark):
     assert got[None] == ("title", 0) and got[1] == (" ".join(passage) + "\n\nown line one", 1) and got[3] == ("---\n", 1)
 
 
+def edited_line(rng, line, edits, spread):
+    """The line with so many words replaced, added or removed, at even distances or anywhere."""
+    out = list(line)
+    at = [(i + 1) * len(line) // (edits + 1) for i in range(edits)] if spread else rng.sample(range(len(line)), edits)
+    for i in sorted(at, reverse=True):
+        kind = "replace" if spread else rng.choice(["replace", "add", "remove"])
+        out[i:i + (kind != "add")] = [] if kind == "remove" else [f"new{rng.randrange(10**9)}"]
+    return out
+
+
+def test_every_slightly_changed_line_is_removed(spark):
+    rng = random.Random(15)
+    texts, copies = [], []
+    for size in [*range(7, 50), 60, 80, 100, 300]:
+        for edits in {1, size * 15 // 200, size * 15 // 100} - {0}:
+            for spread in (True, False):
+                line = [f"word{rng.randrange(10**9)}" for _ in range(size)]  # made-up words
+                copy = edited_line(rng, line, edits, spread)
+                if edits <= max(len(line), len(copy)) * 15 // 100:
+                    texts.append(" ".join(line))
+                    copies.append(" ".join(copy))
+    docs = spark.createDataFrame([(1, "\n".join(texts)), (2, "\n".join(copies))], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in lines.drop_repeated_lines(docs).collect()}
+    assert got == {1: ("\n".join(texts), 0), 2: ("", len(copies))}
+
+
 def test_vectors_link_as_by_comparing_all_pairs(spark):
     rng = np.random.default_rng(7)
     centres = rng.normal(size=(8, 24))
