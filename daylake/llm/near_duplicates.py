@@ -86,17 +86,17 @@ def parities(shingles: np.ndarray) -> np.ndarray:
 def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+        for doc, doc_id, text in zip(batch["doc"], batch["doc_id"], batch["text"]):
             s = shingle_set(text)
             if not len(s):
-                rows.append((doc_id, 0, 0, 0, None, None))
+                rows.append((doc, doc_id, 0, 0, 0, None, None))
                 continue
             coords = sketch(s)
             bands = mix((coords.reshape(-1, BAND) * _COORDS).sum(axis=1, dtype=np.uint64) + _BANDS)
             bits = np.packbits((mix(coords)[:, None] >> np.arange(2, dtype=np.uint64) & np.uint64(1)).astype(np.uint8))
-            rows.append((doc_id, len(s), int(s.sum(dtype=np.uint64).view(np.int64)),
+            rows.append((doc, doc_id, len(s), int(s.sum(dtype=np.uint64).view(np.int64)),
                          int(mix(s).sum(dtype=np.uint64).view(np.int64)), bands.view(np.int64), np.concatenate([bits.view(np.int64), parities(s)])))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "sum1", "sum2", "bands", "bits"]).astype({"doc_id": "Int64"})
+        yield pd.DataFrame(rows, columns=["doc", "doc_id", "n_shingles", "sum1", "sum2", "bands", "bits"]).astype({"doc_id": "Int64"})
 
 
 def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -121,42 +121,58 @@ def _plausible(x: Column, y: Column) -> Column:
             & ((100 + SIMILARITY_PERCENT) * sum(flipped[1:], flipped[0]) <= (100 - SIMILARITY_PERCENT) * (x[size] + y[size])))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of 0.75 or more.
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key ``doc`` of id and text, as different texts may share an id."""
+    return docs.withColumn("doc", F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")))
 
-    Reads ``doc_id`` and ``text`` and returns one row per input row: ``doc_id``,
-    ``n_shingles``, ``component_id`` (least ``doc_id`` reachable over links) and
-    ``kept`` (true for that document).  Texts that are null or hold no word link
-    with nothing.  Rows that share an id are grouped by their own texts.  A row without
-    an id links with nothing, has no ``component_id`` and is kept.
-    """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+def _grouped(keyed: DataFrame) -> DataFrame:
+    """The columns of ``near_duplicates`` and ``doc`` for each row."""
+    docs = keyed.select("doc", F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     features = saved(docs.mapInPandas(
-        _features, "doc_id long, n_shingles long, sum1 long, sum2 long, bands array<long>, bits array<long>"), "sketches")
+        _features, "doc long, doc_id long, n_shingles long, sum1 long, sum2 long, bands array<long>, bits array<long>"), "sketches")
     same_set = ["n_shingles", "sum1", "sum2"]
+    first = F.struct("doc_id", "doc")
     classes = saved(features.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
-                    .agg(F.min("doc_id").alias("node"), F.min_by(F.struct("bands", "bits"), "doc_id").alias("s")), "classes")
+                    .agg(F.min(first).alias("first"), F.min_by(F.struct("bands", "bits"), first).alias("s"))
+                    .withColumn("node", F.col("first.doc")), "classes")
     rows = classes.select(F.explode("s.bands").alias("key"), "node")
     sketches = classes.select("node", F.array_append("s.bits", F.col("n_shingles")).alias("sketch"))
 
     def texts(nodes: DataFrame) -> DataFrame:
-        return docs.join(nodes, F.col("doc_id") == F.col("node"), "left_semi").select(F.col("doc_id").alias("node"), "text")
+        return docs.join(nodes, F.col("doc") == F.col("node"), "left_semi").select(F.col("doc").alias("node"), "text")
 
     groups = similar_groups(rows, sketches, _plausible, texts, _similar)
-    labelled = classes.join(groups, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component"))
-    return (features.select("doc_id", *same_set).join(labelled, same_set, "left")
-            .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")))
-            .select("doc_id", "n_shingles", "component_id",
-                    F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
+    keepers = groups.join(classes.select("node", "first"), "node").groupBy("component").agg(F.min("first").alias("keep"))
+    labelled = (classes.join(groups.join(keepers, "component").select("node", "keep"), "node", "left")
+                .select(*same_set, F.coalesce("keep", "first").alias("keep")))
+    return (features.select("doc", "doc_id", *same_set).join(labelled, same_set, "left")
+            .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("keep.doc_id", "doc_id")))
+            .select("doc", "doc_id", "n_shingles", "component_id",
+                    (F.col("doc_id").isNull() | F.coalesce(F.col("doc") == F.col("keep.doc"), F.lit(True))).alias("kept")))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of 0.75 or more.
+
+    Reads ``doc_id`` and ``text`` and returns one row per input row: ``doc_id``,
+    ``n_shingles``, ``component_id`` (least ``doc_id`` reachable over links) and
+    ``kept`` (true for that document).  Texts that are null or hold no word link
+    with nothing.  Rows that share an id are grouped by their own texts, and one text of
+    each group is kept.  A row without an id links with nothing, has no ``component_id``
+    and is kept.
+    """
+    return _grouped(_keyed(docs)).drop("doc")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """Keep one document of each near-duplicate group, with all its columns.
 
-    Rows that repeat the id of a kept document are reduced to one.
+    Rows that repeat both the id and the text of a kept document are reduced to one.
     """
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    keyed = _keyed(docs)
+    kept = _grouped(keyed).where("kept and doc_id is not null").select("doc").distinct()
+    return (keyed.where("doc_id is not null").join(kept, "doc", "left_semi").dropDuplicates(["doc"]).select(docs.columns)
             .unionByName(docs.where(F.col("doc_id").isNull())))
 
 

@@ -47,6 +47,16 @@ def test_documents_group_as_by_comparing_all_pairs(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_kept_or_dropped_by_themselves(spark):
+    copied, other, third = (" ".join(f"{name}{i}" for i in range(40)) for name in ("copied", "other", "third"))
+    docs = spark.createDataFrame([(1, copied), (2, copied + " end"), (2, other), (3, third), (3, third + " end"), (3, other[::-1])],
+                                 "doc_id long, text string")
+    groups = sorted((r.doc_id, r.component_id, r.n_shingles) for r in near_duplicates.near_duplicates(docs).collect())
+    assert groups == [(1, 1, 36), (2, 1, 37), (2, 2, 36), (3, 3, 36), (3, 3, 36), (3, 3, 37)]
+    kept = [r.text for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 4 and {copied, other, other[::-1]} < set(kept)
+
+
 def test_each_sketch_coordinate_is_filled():
     for size in (1, 2, 50, 5000):
         coords = near_duplicates.sketch(np.arange(1, size + 1, dtype=np.uint64))
