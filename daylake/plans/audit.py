@@ -125,7 +125,8 @@ def heavy_hitter_visitors(spark: SparkSession, root: str) -> DataFrame:
 
     A frequent-items sketch (one distributed pass, bounded memory) proposes
     at most 1/HEAVY_FLOOR candidates -- a superset of the visitors above that
-    share; only those candidates are then counted exactly."""
+    share; only those candidates are then counted exactly.  It is an error if
+    more than HEAVY_TOP visitors reach HEAVY_SHARE, as all of them are due."""
     pv = read_table(spark, root, "page_view")
     total = pv.count()
     ids = pv.select("track_id").where(F.col("track_id").isNotNull())
@@ -136,8 +137,11 @@ def heavy_hitter_visitors(spark: SparkSession, root: str) -> DataFrame:
     cand = spark.createDataFrame([(c,) for c in candidates], "track_id string")
     counted = (ids.join(F.broadcast(cand), "track_id", "left_semi").groupBy("track_id")
                .agg(F.count(F.lit(1)).alias("views_est")))
-    return (counted.where(F.col("views_est") >= F.lit(HEAVY_FLOOR * total))
-            .orderBy(F.desc("views_est"), "track_id").limit(HEAVY_TOP))
+    top = (counted.where(F.col("views_est") >= F.lit(HEAVY_FLOOR * total))
+           .orderBy(F.desc("views_est"), "track_id").limit(HEAVY_TOP + 1).collect())
+    if len(top) > HEAVY_TOP and top[-1].views_est >= HEAVY_SHARE * total:
+        raise ValueError(f"more than {HEAVY_TOP} visitors have {HEAVY_SHARE:.0%} of the page views or more")
+    return spark.createDataFrame(top[:HEAVY_TOP], "track_id string, views_est bigint")
 
 
 def sample_page_views(spark: SparkSession, root: str) -> DataFrame:

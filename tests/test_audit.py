@@ -65,6 +65,13 @@ def test_heavy_hitters_bounds(spark, folder):
         assert abs(est - exact[visitor]) <= 0.001 * n and exact[visitor] >= 0.005 * n
 
 
+def test_too_many_heavy_hitters_are_an_error(spark, scratch_dir):
+    views = spark.range(2_100).selectExpr("concat('visitor', id % 21) AS track_id")
+    views.write.parquet(f"{scratch_dir}/page_view.parquet")
+    with pytest.raises(ValueError, match="more than 20 visitors"):
+        audit.heavy_hitter_visitors(spark, scratch_dir)
+
+
 def test_sample_is_repeatable_sub_multiset(spark):
     root = data_dir("sf0.01")
     full = Counter(map(tuple, spark.read.parquet(root + "/page_view.parquet").collect()))
