@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import itertools
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ TOXIC_ROWS, UNLABELLED_ROWS = 10_000, 20_000
 STEMS = (4, 5, 6)
 # Terms of the model at most, and the least evidence for one (log-likelihood in its favour).
 TERMS, LEAST_SUPPORT = 500, 15.0
+# Confirmed toxic documents that a term has to occur in.
+LEAST_DOCUMENTS = 3
 MODELS, STEPS, RATE, DECAY = 3, 1500, 0.1, 1e-5
 
 
@@ -57,14 +59,17 @@ class ToxicityModel:
         return float(_sigmoid(np.float64(self.bias + sum(self.weights[t] for t in known) + sum(self._stems[t] for t in stems))))
 
 
-def count_terms(docs: DataFrame) -> DataFrame:
-    """Number of documents ``n`` that hold each ``term``."""
+def count_terms(docs: DataFrame, wanted: Iterable[bytes] | None = None) -> DataFrame:
+    """Number of documents ``n`` that hold each ``term``, of those ``wanted`` if given."""
+    shared = None if wanted is None else docs.sparkSession.sparkContext.broadcast(frozenset(wanted))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared and shared.value
         for batch in batches:
             texts = batch.column("text")
             for part in slices(map(len, (t or "" for t in texts.to_pylist()))):
-                found = Counter(itertools.chain.from_iterable(terms(t) for t in texts[part.start:part.stop].to_pylist()))
+                each = (terms(t) for t in texts[part.start:part.stop].to_pylist())
+                found = Counter(itertools.chain.from_iterable(each if known is None else (t & known for t in each)))
                 yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())],
                                                  names=["term", "n"])
 
@@ -82,38 +87,41 @@ def _term_numbers(docs: DataFrame, vocabulary: list[bytes]) -> list[np.ndarray]:
     return list(map_column(docs.select("text"), "text", "terms", "array<int>", find).select("terms").toPandas()["terms"])
 
 
+def telling_terms(toxic: dict[bytes, int], toxic_rows: int, everywhere: dict[bytes, int], rows: int, prior: float) -> list[bytes]:
+    """The terms with most evidence, from the numbers of toxic and of all documents that hold each."""
+    vocabulary = sorted(toxic)
+    n = np.array([toxic[t] for t in vocabulary], np.float64)
+    # A term found in toxic texts only is 1 / prior times as frequent there as in the corpus.
+    ratio = n / max(toxic_rows, 1) / ((np.array([everywhere.get(t, 0) for t in vocabulary], np.float64) + 1) / (rows + 1))
+    support = n * np.log(ratio)
+    telling = np.flatnonzero((ratio >= 0.5 / _bounded(prior)) & (support >= LEAST_SUPPORT))
+    return [vocabulary[t] for t in telling[np.argsort(-support[telling], kind="stable")][:TERMS]]
+
+
+def _bounded(prior: float) -> float:
+    return min(max(prior, 1e-3), 0.9)
+
+
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], vocabulary: list[bytes], prior: float) -> ToxicityModel:
     """Train on the terms of confirmed toxic and of unlabelled documents.
 
     ``prior`` is the share of toxic documents in the corpus.  Without toxic examples the
     model scores every text with the prior.
     """
-    prior = min(max(prior, 1e-3), 0.9)
+    prior = _bounded(prior)
     base = float(np.log(prior / (1 - prior)))
     if not toxic or not unlabelled or not vocabulary:
         return ToxicityModel({}, base)
-    count = lambda docs: np.bincount(np.concatenate(docs).astype(np.int64), minlength=len(vocabulary))
-    n, everywhere = count(toxic), count(unlabelled)
-    # A term found in toxic texts only is 1 / prior times as frequent there as in the corpus.
-    ratio = np.maximum(n / len(toxic), 1e-12) / ((everywhere + 1) / (len(unlabelled) + 1))
-    support = n * np.log(ratio)
-    telling = np.flatnonzero((ratio >= 0.5 / prior) & (support >= LEAST_SUPPORT))
-    chosen = telling[np.argsort(-support[telling], kind="stable")][:TERMS]
-    if not len(chosen):
-        return ToxicityModel({}, base)
-    column = np.full(len(vocabulary), -1)
-    column[chosen] = np.arange(len(chosen))
 
     def matrix(docs: list[np.ndarray]) -> np.ndarray:
-        x = np.zeros((len(docs), len(chosen)), np.float32)
+        x = np.zeros((len(docs), len(vocabulary)), np.float32)
         for i, found in enumerate(docs):
-            at = column[found]
-            x[i, at[at >= 0]] = 1
+            x[i, np.asarray(found, np.int64)] = 1
         return x
 
     p, u = matrix(toxic), matrix(unlabelled)
     weights = np.mean([_train_linear(p, u, prior, base, seed) for seed in range(MODELS)], axis=0)
-    return ToxicityModel({vocabulary[t]: float(w) for t, w in zip(chosen, weights)}, float(weights[-1]))
+    return ToxicityModel({t: float(w) for t, w in zip(vocabulary, weights)}, float(weights[-1]))
 
 
 def _train_linear(p: np.ndarray, u: np.ndarray, prior: float, base: float, seed: int) -> np.ndarray:
@@ -137,7 +145,8 @@ def _train_linear(p: np.ndarray, u: np.ndarray, prior: float, base: float, seed:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on bounded samples outside the held-out quarter, chosen by a hash of the id."""
+    """Choose terms by their frequency in all documents outside the held-out quarter, and
+    fit their weights on bounded samples of these, chosen by a hash of the id."""
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     prior = usable.agg(F.avg("toxic")).first()[0]
@@ -147,8 +156,12 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return saved(docs.join(chosen, "doc_id", "left_semi"), name)
 
     toxic = sample(usable.where("toxic = 1"), TOXIC_ROWS, "toxic")
-    least = max(3, toxic.count() // 100)
-    vocabulary = sorted(bytes(r[0]) for r in count_terms(toxic).where(F.col("n") >= least).select("term").collect())
+    counts = lambda found: {bytes(term): n for term, n in found.collect()}
+    candidates = counts(count_terms(toxic).where(F.col("n") >= LEAST_DOCUMENTS))
+    everywhere = counts(count_terms(docs, candidates)) if candidates else {}
+    vocabulary = telling_terms(candidates, toxic.count(), everywhere, docs.count(), prior or 0.0)
+    if not vocabulary:
+        return fit([], [], [], prior or 0.0)
     return fit(_term_numbers(toxic, vocabulary), _term_numbers(sample(docs, UNLABELLED_ROWS, "unlabelled"), vocabulary),
                vocabulary, prior or 0.0)
 

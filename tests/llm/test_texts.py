@@ -75,6 +75,14 @@ def test_classifiers_take_odd_and_empty_tables(spark):
     assert quality.keep_good(docs, labels).count() == 4
 
 
+def test_rare_toxic_words_count(spark):
+    # Made-up texts: one toxic word in 16 of 2,400 toxic documents and in no other.
+    rows = [(i, f"vile{' rareinsult' if i < 16 else ''} text", 1) for i in range(2_400)] + [(i, "plain text", 0) for i in range(2_400, 14_400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert {b"vile", b"rareinsult"} <= model.weights.keys()
+
+
 def test_rules_compile_to_the_same_scores(spark):
     rng = random.Random(8)
     x = np.array([[rng.random() for _ in quality.STATISTICS] for _ in range(400)])
