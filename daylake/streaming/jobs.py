@@ -56,8 +56,9 @@ def stream_report(page_views: DataFrame) -> DataFrame:
     return count_page_views(rows).select(*REPORT_COLUMNS)
 
 
-def run_page_view_report(spark: SparkSession, source: str, schema, checkpoint: str, out: str) -> DataFrame:
-    query = (stream_report(read_stream(spark, source, schema)).writeStream.outputMode("complete")
+def run_page_view_report(spark: SparkSession, source: str, schema, checkpoint: str, out: str,
+                         files_per_batch: int | None = None) -> DataFrame:
+    query = (stream_report(read_stream(spark, source, schema, files_per_batch)).writeStream.outputMode("complete")
              .foreachBatch(_overwrite(out)).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_to_end(query)
@@ -72,8 +73,9 @@ def hourly_site_views(page_views: DataFrame) -> DataFrame:
             .select("site_number", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "views"))
 
 
-def run_site_hourly_views(spark: SparkSession, source: str, schema, checkpoint: str, out: str) -> DataFrame:
-    query = (hourly_site_views(read_stream(spark, source, schema)).writeStream.outputMode("complete")
+def run_site_hourly_views(spark: SparkSession, source: str, schema, checkpoint: str, out: str,
+                          files_per_batch: int | None = None) -> DataFrame:
+    query = (hourly_site_views(read_stream(spark, source, schema, files_per_batch)).writeStream.outputMode("complete")
              .foreachBatch(_overwrite(out)).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_to_end(query)
@@ -89,8 +91,9 @@ def session_windows(page_views: DataFrame) -> DataFrame:
             .select("track_id", F.col("s.start").cast("timestamp_ntz").alias("session_start"), "session_end", "views"))
 
 
-def run_session_windows(spark: SparkSession, source: str, schema, checkpoint: str, out: str) -> DataFrame:
-    query = (session_windows(read_stream(spark, source, schema)).writeStream.outputMode("complete")
+def run_session_windows(spark: SparkSession, source: str, schema, checkpoint: str, out: str,
+                        files_per_batch: int | None = None) -> DataFrame:
+    query = (session_windows(read_stream(spark, source, schema, files_per_batch)).writeStream.outputMode("complete")
              .foreachBatch(_overwrite(out)).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_to_end(query)
