@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,10 @@ from daylake.session import table_path
 
 # Text or ids handled at once inside a task.
 BYTES_AT_ONCE = 2_000_000
+# Keys of a list that Spark may send to all tasks; longer lists are filtered by a bitmap first.
+SHORT_LIST = 300_000
+# Bits of that bitmap, which takes 16 MB.
+LIST_BITS = 2**27
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -22,6 +27,18 @@ def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(root, table))
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """Each name, with underscores added until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    out = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        out.append(name)
+    return out
+
+
 def slices(sizes: Iterable[int], most: int = BYTES_AT_ONCE) -> Iterable[slice]:
     """Consecutive runs of rows whose ``sizes`` add up to about ``most``."""
     start, total, end = 0, 0, 0
@@ -70,3 +87,25 @@ def word_hashes(words: list) -> np.ndarray:
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of documents whose labels no model may learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def listed(df: DataFrame, wanted: DataFrame, on: list[str], short: int = SHORT_LIST) -> DataFrame:
+    """The rows of ``df`` whose columns ``on`` are in ``wanted``, a table already written.
+
+    A short list goes to every task, so the rows of ``df`` stay where they are.  For a long
+    one, a bitmap of fixed size drops most other rows during the scan, and only what is left
+    is shuffled.
+    """
+    if wanted.count() > short:
+        place = F.pmod(F.xxhash64(*on), F.lit(LIST_BITS)) + 1
+        bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+        bits = wanted.groupBy(bucket.alias("list_bucket")).agg(F.bitmap_construct_agg(bit).alias("list_bits"))
+        byte = F.conv(F.hex(F.substring(F.col("list_bits"), (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        is_set = F.pmod(F.floor(byte / F.pow(F.lit(2), bit % 8)), F.lit(2)) == 1
+        df = df.join(F.broadcast(bits), (bucket == F.col("list_bucket")) & is_set, "left_semi")
+    return df.join(wanted.select(*on), on, "left_semi")
+
+
+def reference_sql(name: str) -> str:
+    """SQL that states the result of a query, kept beside the operators."""
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text()
