@@ -4,9 +4,9 @@ Items that fall into one bucket are only candidates.  Comparing all pairs of a
 bucket is quadratic, so the work is done in two passes that together miss no
 connection between bucket mates:
 
-1. every member is compared with the leader of its bucket, a member picked by a hash
-   so that the buckets of a large group have different leaders; this joins nearly
-   all truly similar items after one linear pass;
+1. every member is compared with the leader of its bucket, a member picked by one of
+   ``LEADERS`` hashes, so that a large group has that many leaders in all its buckets; this
+   joins nearly all truly similar items after one linear pass;
 2. in the buckets that still hold several groups, each member outside the
    largest group is compared with the members of the other groups.
 """
@@ -23,6 +23,11 @@ from daylake.operators.graph import connected_components
 from daylake.session import saved
 
 
+LEADERS = 2
+# Pairs decided by one task.
+PAIRS_AT_ONCE = 20_000
+
+
 def _pairs(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -34,11 +39,11 @@ def similar_groups(rows: DataFrame, sketches: DataFrame, plausible: Callable[[Co
     ``rows`` has one row per item and bucket: ``key`` (the bucket) and ``node`` (the
     item); ``sketches`` has ``node`` and ``sketch``.  ``plausible(sketch, sketch)`` is
     a cheap test that no similar pair fails.  ``texts(nodes)`` gives ``node, text`` for
-    the items in question, and ``similar`` decides on two columns of such texts.
+    the items in a table of ``node``, and ``similar`` decides on two columns of such texts.
     Returns ``node, component`` for the items that share a bucket with another.
     """
     decide = F.pandas_udf(similar, "boolean")
-    leaders = saved(rows.groupBy("key").agg(F.min_by("node", F.xxhash64("node", "key")).alias("leader"),
+    leaders = saved(rows.groupBy("key").agg(F.min_by("node", F.xxhash64("node", F.pmod("key", F.lit(LEADERS)))).alias("leader"),
                                            F.min("node").alias("low"), F.max("node").alias("high"))
                     .where("low < high").select("key", "leader"), "leaders")
     members = saved(rows.join(leaders, "key"), "members")
@@ -48,7 +53,11 @@ def similar_groups(rows: DataFrame, sketches: DataFrame, plausible: Callable[[Co
 
     def confirm(pairs: DataFrame) -> DataFrame:
         pairs = saved(pairs, "pairs")
-        contents = saved(texts(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "contents")
+        wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "wanted")
+        contents = saved(texts(wanted), "contents")
+        # Pairs are small but slow to decide, so their number and not their size sets the number of tasks.
+        tasks = max(pairs.sparkSession.sparkContext.defaultParallelism, pairs.count() // PAIRS_AT_ONCE)
+        pairs = pairs.repartition(tasks, "a", "b")
         side = lambda name: contents.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
         return pairs.join(side("b"), "b").join(side("a"), "a").where(decide("text_a", "text_b")).select("a", "b").distinct()
 

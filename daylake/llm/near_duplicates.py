@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.llm.buckets import similar_groups
-from daylake.llm.common import mix, read, word_hashes
+from daylake.llm.common import listed, mix, read, word_hashes
 from daylake.session import saved
 
 SHINGLE_WORDS = 5
@@ -140,7 +140,7 @@ def _grouped(keyed: DataFrame) -> DataFrame:
     sketches = classes.select("node", F.array_append("s.bits", F.col("n_shingles")).alias("sketch"))
 
     def texts(nodes: DataFrame) -> DataFrame:
-        return docs.join(nodes, F.col("doc") == F.col("node"), "left_semi").select(F.col("doc").alias("node"), "text")
+        return listed(docs.select(F.col("doc").alias("node"), "text"), nodes, ["node"])
 
     groups = similar_groups(rows, sketches, _plausible, texts, _similar)
     keepers = groups.join(classes.select("node", "first"), "node").groupBy("component").agg(F.min("first").alias("keep"))
