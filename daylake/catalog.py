@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daylake.plans import audience, audit, commerce, export, identity, report, retention, traffic
+from daylake.plans import audience, audit, commerce, export, identity, removal, report, retention, traffic
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -27,6 +27,8 @@ def jobs() -> dict[str, Job]:
         "bulk_event_export": export.bulk_event_export,
         "append_event_day": export.append_event_day,
         "publish_lake_tables": export.publish_lake_tables,
+        "event_export_with_catch_up": export.event_export_with_catch_up,
+        "visitor_erasure": removal.visitor_erasure,
         "expire_source_day": retention.expire_source_day,
         "expire_source_through": retention.expire_source_through,
         "daily_page_view_report": report.daily_page_view_report,

@@ -45,6 +45,11 @@ def partner_key(text: Column | str, code: Column | None = None) -> Column:
     return expr
 
 
+def plain_id(text: Column | str) -> Column:
+    """An id without outer spaces and with the letters A-Z as a-z."""
+    return F.translate(F.trim(_col(text)), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def is_blank(text: Column | str) -> Column:
     """True for text that is empty or only white space (null stays null)."""
     return _col(text).rlike(r"^\s*$")
@@ -64,22 +69,13 @@ def url_host(url: Column | str) -> Column:
     return F.when(u.contains("://"), F.lower(F.regexp_extract(u, _URL_HOST_PATTERN, 1)))
 
 
-def is_single_json_value(line: Column | str) -> Column:
-    """True when the text holds exactly one JSON value and nothing after it.
-
-    Wrapping the text in brackets turns trailing content into a syntax error
-    (or a second array element), which the JSON array length then reveals.
-    """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(line), F.lit("]"))) == 1, F.lit(False))
-
-
 def is_json_object(line: Column | str) -> Column:
     """True when the text is exactly one JSON object in standard notation.
 
-    As the value of a field of another object, text with a surplus closing brace
-    shows up as a syntax error or a second field.
+    The text becomes the first of two fields of another object, so a surplus closing brace or
+    anything after the object shows up as a syntax error or a different number of fields.
     """
-    inside = F.json_object_keys(F.concat(F.lit('{"v":'), _col(line), F.lit("}")))
-    strict = F.from_json(_col(line), "map<string, string>", {"allowSingleQuotes": "false"})
-    return (F.json_object_keys(_col(line)).isNotNull() & is_single_json_value(line)
-            & F.coalesce(F.size(inside) == 1, F.lit(False)) & strict.isNotNull())
+    fields = F.from_json(F.concat(F.lit('{"v":'), _col(line), F.lit(',"end":1}')), "map<string, string>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = (F.size(fields) == 2) & fields["end"].isNotNull() & F.ltrim(fields["v"]).startswith("{")
+    return F.coalesce(whole, F.lit(False))

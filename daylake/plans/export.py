@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from daylake.functions.dates import as_date
+from daylake.functions.dates import as_date, day_start, days_before, ts_literal
 from daylake.operators.conform import conform, contract_columns
-from daylake.operators.events import derive_partition_date, export_day, filter_event_day
+from daylake.operators.events import EXPORT_LAG_DAYS, derive_partition_date, export_day, filter_event_day
 from daylake.plans.report import SAMPLE_RUN_DATE
 from daylake.session import work_dir
 from daylake.sinks.files import path_exists, write_partitioned
@@ -162,6 +163,65 @@ def bulk_event_export(spark: SparkSession, root: str, lake: str | None = None) -
     return bulk_export(spark, TableSource(spark, root), lake or work_dir(spark, "lake"))
 
 
+def storing_run() -> Column:
+    """The day whose export run first sees a row after its event day is due.
+
+    The run of a day starts at midnight and sees what is loaded by then.
+    """
+    loaded = F.col("data_date")
+    first_seen = F.date_add(F.to_date(loaded), F.when(loaded > F.date_trunc("day", loaded), 1).otherwise(0))
+    return F.greatest(F.date_add(F.to_date("timestamp"), EXPORT_LAG_DAYS), first_seen)
+
+
+def catch_up_export(source, lake: str, first_run: dt.date | str, last_run: dt.date | str | None = None,
+                    tables=EVENT_TABLES) -> None:
+    """Run the daily exports of the days from ``first_run`` to ``last_run``, late rows included.
+
+    Each run stores the event day that is due and the rows of older days that have loaded since the
+    run before.  Rows lie under the event day and the run that stored them, so a repeated run replaces
+    what it wrote before and changes nothing.  Which run stores a row follows from the row alone,
+    hence several missed runs are made up for in one pass over the source.
+    """
+    require_contracts(tables)
+    last_run = last_run or first_run
+    event_from, event_to = (day_start(export_day(d)) for d in (first_run, last_run))
+    loaded_after, loaded_by = day_start(days_before(first_run, 1)), day_start(last_run)
+    for table in tables:
+        rows = (source.read(table)
+                # These ranges reach the scan; the run of each row decides.
+                .where((F.col("data_date") <= ts_literal(loaded_by)) & (F.col("timestamp") < ts_literal(event_to + dt.timedelta(days=1))))
+                .where((F.col("data_date") > ts_literal(loaded_after)) | (F.col("timestamp") >= ts_literal(event_from)))
+                .withColumn("run_date", storing_run())
+                .where(F.col("run_date").between(F.lit(as_date(first_run)), F.lit(as_date(last_run)))))
+        write_partitioned(conform(derive_partition_date(rows), table), f"{lake.rstrip('/')}/{lake_folder(table)}",
+                          "replace", rebalance=True, below=("run_date",))
+
+
+def catch_up_counts(spark: SparkSession, lake: str, tables=EVENT_TABLES) -> DataFrame:
+    """Rows of each table and event day that their own run stored, and those that later runs added."""
+    on_time = F.col("run_date") == F.date_add("partition_date", EXPORT_LAG_DAYS)
+    frames = [spark.read.schema("partition_date date, run_date date").parquet(f"{lake.rstrip('/')}/{lake_folder(t)}")
+              .groupBy("partition_date").agg(F.count_if(on_time).alias("on_time"), F.count_if(~on_time).alias("late"),
+                                             F.max("run_date").alias("last_run"))
+              .select(F.lit(t).alias("table"), "*") for t in tables]
+    return reduce(DataFrame.unionByName, frames)
+
+
+# Runs made up for in one pass.
+RUNS_AT_ONCE = 14
+
+
+def event_export_with_catch_up(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Run the export for every day until all rows are stored; counts of rows on time and late."""
+    lake, source = lake or work_dir(spark, "lake"), TableSource(spark, root)
+    runs = [source.read(t).agg(F.min(storing_run()), F.max(storing_run())).first() for t in EVENT_TABLES]
+    day, end = min(r[0] for r in runs if r[0]), max(r[1] for r in runs if r[1])
+    while day <= end:
+        catch_up_export(source, lake, day, day + dt.timedelta(days=RUNS_AT_ONCE - 1))
+        day += dt.timedelta(days=RUNS_AT_ONCE)
+    return catch_up_counts(spark, lake)
+
+
 def resume_export(spark: SparkSession, source, lake: str, run_date: dt.date | str,
                   tables=EVENT_TABLES) -> DataFrame:
     """Rerun the daily export over a lake a stopped run left behind.

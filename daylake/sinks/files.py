@@ -27,8 +27,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitioned(df: DataFrame, path: str, mode: str = "replace", rebalance: bool = False,
-                      observation: Observation | None = None) -> None:
-    """Write rows to a Parquet table partitioned by ``partition_date``.
+                      observation: Observation | None = None, below: tuple[str, ...] = ()) -> None:
+    """Write rows to a Parquet table partitioned by ``partition_date``, then by the columns ``below``.
 
     ``mode`` is ``append`` or ``replace`` (dynamic partition overwrite).
     ``rebalance`` asks adaptive execution to size output tasks evenly per
@@ -42,7 +42,7 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "replace", rebalance
         out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
     (out.write.mode("append" if mode == "append" else "overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION_COLUMN).parquet(path))
+     .partitionBy(PARTITION_COLUMN, *below).parquet(path))
 
 
 def write_day(df: DataFrame, path: str, day: dt.date | str, mode: str = "error",
