@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daylake.plans import audience, audit, commerce, export, identity, removal, report, retention, traffic
+from daylake.plans import audience, audit, commerce, customers, export, identity, removal, report, retention, traffic
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -88,4 +88,8 @@ def jobs() -> dict[str, Job]:
         "sample_page_views": audit.sample_page_views,
         "approx_unique_visitors_site_day": audit.approx_unique_visitors_site_day,
         "approx_session_duration_quantiles": audit.approx_session_duration_quantiles,
+        "purchase_funnel": customers.purchase_funnel,
+        "retargeting_audience": customers.retargeting_audience,
+        "customer_profile": customers.customer_profile,
+        "page_outcomes": customers.page_outcomes,
     }

@@ -149,8 +149,10 @@ def feed_field_profile(spark: SparkSession, root: str) -> DataFrame:
     """Top-level JSON fields of the feed records: how many lines carry each,
     how many with a non-null value, and the JSON kinds of its values."""
     parsed = parse_feed_lines(feed_lines(spark, root)).where(F.col("status") == RECORD)
-    fields = parsed.select(F.explode(F.expr("cast(try_parse_json(line) AS map<string, variant>)"))
-                           .alias("field", "value"))
+    # A field given twice counts once, with its last value.
+    pairs = F.map_entries(F.from_json("line", "map<string, variant>"))
+    fields = (parsed.select("file_name", "line_no", F.posexplode(pairs).alias("at", "pair")).groupBy("file_name", "line_no", "pair.key")
+              .agg(F.max_by("pair.value", "at").alias("value")).withColumnRenamed("key", "field"))
     kinds = fields.withColumn("kind", _json_kind(F.expr("schema_of_variant(value)")))
     return (kinds.groupBy("field").agg(
         F.count(F.lit(1)).alias("lines_present"),

@@ -62,3 +62,11 @@ def test_feed_stream_reads_late_files_once_across_restarts(spark, tmp_path):
     arrive("20240104", age_days=10)
     arrive("20240105")  # sent again under its old name
     assert run() == ["t20240104", "t20240105"]
+
+
+def test_a_repeated_field_counts_once_per_line(spark, tmp_path):
+    from daylake.plans.identity import feed_field_profile
+    lines = ['{"trackId":"a","trackId":7,"x":null}', '{"trackId":"b"}', '{"trackId":"c"}}', '{"trackId":"d"} {}', "{'trackId':'e'}", ""]
+    spark.createDataFrame([("f/20240101.json.gz", i, line) for i, line in enumerate(lines)], "file_name string, line_no bigint, line string").write.parquet(f"{tmp_path}/feed_lines.parquet")
+    got = {r.field: tuple(r)[1:] for r in feed_field_profile(spark, str(tmp_path)).collect()}
+    assert got == {"trackId": (2, 2, ["number", "string"]), "x": (1, 0, [])}
