@@ -10,9 +10,10 @@ lines are dropped and counted.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.functions.dates import as_date, days_before
@@ -20,12 +21,13 @@ from daylake.functions.text import partner_code, partner_key
 from daylake.operators.identity import identity_rows, reject_reason
 from daylake.plans.report import SAMPLE_RUN_DATE
 from daylake.session import work_dir
-from daylake.sinks.files import write_day, write_partitioned
+from daylake.sinks.files import path_exists, write_day, write_partitioned
 from daylake.sources.feed import (EMPTY, FEED_FIELDS, MALFORMED, RECORD, FeedError, feed_day,
                                   latest_files_only, parse_feed_lines, select_day)
-from daylake.sources.lake import scan_parquet_partitioned
 from daylake.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 IDENTITY_FOLDER = "identity"
 # The feed of day D is loaded on D + 1.
 FEED_LAG_DAYS = 1
@@ -113,10 +115,27 @@ def identity_feed_latest_file(spark: SparkSession, root: str, run_date: dt.date
 
 
 def ingest_identity_all_days(lines: DataFrame, lake: str) -> DataFrame:
-    """Load every feed day, one partition per day, replacing each."""
-    path = f"{lake.rstrip('/')}/{IDENTITY_FOLDER}"
-    write_partitioned(identity_all_days(lines), path, mode="replace", rebalance=True)
-    return scan_parquet_partitioned(lines.sparkSession, path).select("UUID", "key", "Value", "partition_date")
+    """Load every feed day, one partition per day, replacing each.
+
+    The feed is read once: lines are counted during the write.  A day that gives no row any more
+    ends up empty.
+    """
+    spark, path = lines.sparkSession, f"{lake.rstrip('/')}/{IDENTITY_FOLDER}"
+    read, kept = Observation("feed_lines"), Observation("identity_rows")
+    status = F.col("status")
+    parsed = parse_feed_lines(lines).withColumn("partition_date", feed_day()).observe(
+        read, F.count(F.lit(1)).alias("lines"), F.count_if(status == MALFORMED).alias("malformed"), F.count_if(status == EMPTY).alias("empty"),
+        F.collect_set("partition_date").alias("days"))
+    rows = identity_rows(parsed, "partition_date").select("UUID", "key", "Value", "partition_date").observe(
+        kept, F.count(F.lit(1)).alias("rows"), F.collect_set("partition_date").alias("days"))
+    write_partitioned(rows, path, mode="replace", rebalance=True)
+    log.info("identity feed: %d rows of %d lines; dropped %d malformed and %d empty lines",
+             kept.get["rows"], read.get["lines"], read.get["malformed"], read.get["empty"])
+    for day in set(read.get["days"]) - set(kept.get["days"]):
+        if path_exists(spark, f"{path}/partition_date={day}"):
+            write_day(rows.where("false"), path, day, mode="replace")
+    table = spark.read.schema("UUID string, key string, Value string, partition_date date").parquet(path)
+    return table.select("UUID", "key", "Value", "partition_date")
 
 
 def identity_ingest_all_days(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
