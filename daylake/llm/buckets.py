@@ -44,8 +44,8 @@ def similar_groups(rows: DataFrame, sketches: DataFrame, plausible: Callable[[Co
     """
     decide = F.pandas_udf(similar, "boolean")
     leaders = saved(rows.groupBy("key").agg(F.min_by("node", F.xxhash64("node", F.pmod("key", F.lit(LEADERS)))).alias("leader"),
-                                           F.min("node").alias("low"), F.max("node").alias("high"))
-                    .where("low < high").select("key", "leader"), "leaders")
+                                           F.min("node").alias("low"), F.max("node").alias("high"), (F.count(F.lit(1)) > 2).alias("many"))
+                    .where("low < high").select("key", "leader", "many"), "leaders")
     members = saved(rows.join(leaders, "key"), "members")
     nodes = saved(members.select("node").distinct(), "nodes")
     mates = saved(members.join(sketches.join(nodes, "node", "left_semi"), "node"), "mates")
@@ -66,7 +66,8 @@ def similar_groups(rows: DataFrame, sketches: DataFrame, plausible: Callable[[Co
     links = saved(confirm(first), "links")
     labels = saved(connected_components(nodes, links), "labels")
 
-    grouped = mates.select("key", "node", "sketch").join(labels, "node")
+    # The first pass has decided buckets of two.
+    grouped = mates.where("many").select("key", "node", "sketch").join(labels, "node")
     sizes = grouped.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     split = (sizes.groupBy("key").agg(F.max_by("component", "n").alias("main"), F.min("component").alias("low"),
                                       F.max("component").alias("high"))
