@@ -1,6 +1,7 @@
 """Visitor reports on hand-written rows."""
 
 import datetime as dt
+import os
 
 from daylake.plans import customers
 
@@ -34,7 +35,7 @@ def test_carts_end_with_removal_or_order(spark, scratch_dir):
     links = spark.createDataFrame([("a", "042", "k1"), ("a", "42", "k2"), ("a", "7", None), ("b", "42", "k3")], "UUID string, key string, Value string")
     written = customers.write_audience(carts, links, scratch_dir + "/audience")
     assert sorted((r.key, r.cookie) for r in written.collect()) == [("042", "k1"), ("42", "k2")]
-    assert {p.rsplit("=")[-1] for p in __import__("os").listdir(scratch_dir + "/audience") if "=" in p} == {"042", "42"}
+    assert {p.rsplit("=")[-1] for p in os.listdir(scratch_dir + "/audience") if "=" in p} == {"042", "42"}
 
 
 def test_visitors_belong_to_the_customer_named_last(spark):
