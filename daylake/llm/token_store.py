@@ -73,14 +73,18 @@ def _library_encoder(tokenizer_json: str) -> PieceEncoder:
     return PieceEncoder(encode, specials)
 
 
-def build_slots(keys: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Minimal perfect hash of distinct 64-bit keys: bits of each level, and the slot of each key."""
+def build_slots(keys: np.ndarray, seconds: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
+    """Minimal perfect hash of 64-bit keys: bits of each level, and the slot of each key.
+
+    Among billions of documents some share a key.  ``seconds``, another hash of each, tells
+    these apart from the second level on; without it, keys have to be distinct.
+    """
     levels, rest = [], np.arange(len(keys))
     where = np.zeros(len(keys), np.int64)
     base = 0
     while len(rest):
         size = PLACES_PER_KEY * len(rest) + 1
-        place = _place(keys[rest], len(levels), size)
+        place = _place(keys[rest], seconds if seconds is None else seconds[rest], len(levels), size)
         alone = np.bincount(place, minlength=size) == 1
         settled = alone[place]
         where[rest[settled]] = base + np.cumsum(alone)[place[settled]] - 1
@@ -90,16 +94,18 @@ def build_slots(keys: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     return levels, where
 
 
-def _place(keys: np.ndarray, level: int, size: int) -> np.ndarray:
+def _place(keys: np.ndarray, seconds: np.ndarray | None, level: int, size: int) -> np.ndarray:
+    if level and seconds is not None:
+        keys = keys ^ seconds
     return (mix(keys + np.uint64((level + 1) * 0x9E3779B97F4A7C15 % 2**64)) % np.uint64(size)).astype(np.int64)
 
 
-def find_slots(keys: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
+def find_slots(keys: np.ndarray, levels: list[np.ndarray], seconds: np.ndarray | None = None) -> np.ndarray:
     """Slot of each key; -1 for a key that settles on no level."""
     slot, base = np.full(len(keys), -1, np.int64), 0
     for level, alone in enumerate(levels):
         open_ = np.flatnonzero(slot < 0)
-        place = _place(keys[open_], level, len(alone))
+        place = _place(keys[open_], seconds if seconds is None else seconds[open_], level, len(alone))
         settled = alone[place]
         slot[open_[settled]] = base + np.cumsum(alone)[place[settled]] - 1
         base += int(alone.sum())
@@ -117,7 +123,7 @@ class TokenStore:
         self.folder, self.dtype, self.entries, self.index, self.buckets = folder, dtype, entries, index, buckets
 
     def _bucketed(self, keys: DataFrame) -> DataFrame:
-        return (keys.withColumn("key", F.xxhash64("doc_id", "copy"))
+        return (keys.withColumns({"key": F.xxhash64("doc_id", "copy"), "second": F.xxhash64(F.lit(1), "doc_id", "copy")})
                 .withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(self.buckets))))
 
     def locate(self, keys: DataFrame) -> DataFrame:
@@ -126,10 +132,11 @@ class TokenStore:
         def look_up(asked: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
             if not len(asked) or not len(index):
                 return pd.DataFrame(columns=["doc_id", "copy", "shard", "offset", "n_tokens", "start"])
-            row, wanted = index.iloc[0], asked["key"].to_numpy().view(np.uint64)
+            row = index.iloc[0]
+            keys, seconds = (asked[c].to_numpy().view(np.uint64) for c in ("key", "second"))
             levels = [np.unpackbits(np.frombuffer(b, np.uint8))[:n].astype(bool) for b, n in zip(row["levels"], row["sizes"])]
-            slot = find_slots(wanted, levels)
-            known = (slot >= 0) & (np.frombuffer(row["fingerprints"], np.uint32)[slot] == _fingerprints(wanted))
+            slot = find_slots(keys, levels, seconds)
+            known = (slot >= 0) & (np.frombuffer(row["fingerprints"], np.uint32)[slot] == _fingerprints(seconds))
             at = slot[known]
             return asked.loc[known, ["doc_id", "copy"]].assign(
                 shard=row["shards"][np.frombuffer(row["shard"], np.int32)[at]],
@@ -213,18 +220,17 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0) -
     store = TokenStore(folder, dtype.str, entries, entries, max(1, math.ceil(entries.count() / KEYS_PER_BUCKET)))
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = rows["key"].to_numpy().view(np.uint64)
-        levels, slot = build_slots(keys)
+        levels, slot = build_slots(*(rows[c].to_numpy().view(np.uint64) for c in ("key", "second")))
         rows = rows.iloc[np.argsort(slot)]
         shard, names = pd.factorize(rows["shard"])
         return pd.DataFrame([{
             "bucket": rows["bucket"].iloc[0], "levels": [np.packbits(x).tobytes() for x in levels], "sizes": [len(x) for x in levels],
-            "fingerprints": _fingerprints(rows["key"].to_numpy().view(np.uint64)).tobytes(),
+            "fingerprints": _fingerprints(rows["second"].to_numpy().view(np.uint64)).tobytes(),
             "shard": shard.astype(np.int32).tobytes(), "shards": list(names),
             **{c: rows[c].to_numpy(np.int64).tobytes() for c in ("offset", "n_tokens", "start")}}])
 
     placed = store._bucketed(entries.join(starts, "shard").withColumn("start", F.col("shard_start") + F.col("offset")))
-    store.index = saved(placed.select("bucket", "key", "shard", "offset", "n_tokens", "start").groupBy("bucket").applyInPandas(
+    store.index = saved(placed.select("bucket", "key", "second", "shard", "offset", "n_tokens", "start").groupBy("bucket").applyInPandas(
         build, "bucket long, levels array<binary>, sizes array<long>, fingerprints binary, shard binary, shards array<string>, "
                "offset binary, n_tokens binary, start binary"), "index")
     return store

@@ -56,3 +56,10 @@ def test_minimal_perfect_hash():
     levels, slots = token_store.build_slots(keys)
     assert sorted(slots.tolist()) == list(range(5000))
     assert (token_store.find_slots(keys, levels) == slots).all()
+
+
+def test_documents_with_one_key_get_slots_of_their_own():
+    keys, seconds = np.array([7, 7, 7, 9], np.uint64), np.array([1, 2, 3, 1], np.uint64)
+    levels, slots = token_store.build_slots(keys, seconds)
+    assert sorted(slots.tolist()) == [0, 1, 2, 3]
+    assert (token_store.find_slots(keys, levels, seconds) == slots).all()
