@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.llm.buckets import similar_groups
-from daylake.llm.common import listed, mix, read, word_hashes
+from daylake.llm.common import free_names, listed, mix, read, word_hashes
 from daylake.session import saved
 
 SHINGLE_WORDS = 5
@@ -121,14 +121,14 @@ def _plausible(x: Column, y: Column) -> Column:
             & ((100 + SIMILARITY_PERCENT) * sum(flipped[1:], flipped[0]) <= (100 - SIMILARITY_PERCENT) * (x[size] + y[size])))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key ``doc`` of id and text, as different texts may share an id."""
-    return docs.withColumn("doc", F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+def _key() -> Column:
+    """A key of id and text, as different texts may share an id."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
-def _grouped(keyed: DataFrame) -> DataFrame:
-    """The columns of ``near_duplicates`` and ``doc`` for each row."""
-    docs = keyed.select("doc", F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+def _grouped(docs: DataFrame) -> DataFrame:
+    """The columns of ``near_duplicates`` and the key ``doc`` for each row."""
+    docs = docs.select(_key().alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     features = saved(docs.mapInPandas(
         _features, "doc long, doc_id long, n_shingles long, sum1 long, sum2 long, bands array<long>, bits array<long>"), "sketches")
     same_set = ["n_shingles", "sum1", "sum2"]
@@ -162,17 +162,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     each group is kept.  A row without an id links with nothing, has no ``component_id``
     and is kept.
     """
-    return _grouped(_keyed(docs)).drop("doc")
+    return _grouped(docs).drop("doc")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """Keep one document of each near-duplicate group, with all its columns.
 
-    Rows that repeat both the id and the text of a kept document are reduced to one.
+    Rows that repeat both the id and the text of a kept document are reduced to one; rows
+    without an id all stay.
     """
-    keyed = _keyed(docs)
-    kept = _grouped(keyed).where("kept and doc_id is not null").select("doc").distinct()
-    return (keyed.where("doc_id is not null").join(kept, "doc", "left_semi").dropDuplicates(["doc"]).select(docs.columns)
+    (doc,) = free_names(docs, "doc")
+    kept = _grouped(docs).where("kept and doc_id is not null").select(F.col("doc").alias(doc)).distinct()
+    return (docs.where("doc_id is not null").withColumn(doc, _key()).join(kept, doc, "left_semi").dropDuplicates([doc]).select(docs.columns)
             .unionByName(docs.where(F.col("doc_id").isNull())))
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daylake.llm.common import held_out, map_column, read, word_hashes
+from daylake.llm.common import free_names, held_out, map_column, read, word_hashes
 
 STATISTICS = ("words", "word_length", "capitals", "symbol_runs", "bars", "repeats", "distinct", "known_triples", "top_word")
 ACCEPT = 0.7
@@ -156,14 +156,23 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
 
 
 def score_documents(docs: DataFrame, model: RuleModel) -> DataFrame:
-    """Add ``score`` (0 to 1, higher is better) and ``predicted`` (1 from ``ACCEPT`` on)."""
-    scored = add_statistics(docs, "__statistics").withColumn("score", model.score(F.col("__statistics"))).drop("__statistics")
+    """Add ``score`` (0 to 1, higher is better) and ``predicted`` (1 from ``ACCEPT`` on).
+
+    Every row comes back, null texts scored as empty ones.  Columns of ``docs`` with the
+    added names are replaced.
+    """
+    (stats,) = free_names(docs, "statistics")
+    scored = add_statistics(docs, stats).withColumn("score", model.score(F.col(stats))).drop(stats)
     return scored.withColumn("predicted", (F.col("score") >= ACCEPT).cast("int"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier accepts, with their columns."""
-    return score_documents(docs.select("*"), train(docs, labels)).where("predicted = 1").select(docs.columns)
+    """The rows of ``docs`` that the classifier accepts, with all their columns.
+
+    Null texts are judged as empty ones.  Without usable labels every row is accepted.
+    """
+    (stats,) = free_names(docs, "statistics")
+    return add_statistics(docs, stats).where(train(docs, labels).score(F.col(stats)) >= ACCEPT).select(docs.columns)
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
