@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.llm import bpe, decontaminate, lines, near_duplicates, quality
-from daylake.llm.common import read
+from daylake.llm.common import free_names, read
 from daylake.session import saved
 
 
@@ -22,8 +22,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep each line once; documents of which no words are left go."""
-    left = lines.drop_repeated_lines(docs)
-    return left.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]")).select(docs.columns)
+    (removed,) = free_names(docs, "removed_lines")
+    left = lines.drop_repeated_lines(docs, removed)
+    return left.where((F.col(removed) == 0) | F.col("text").rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]")).select(docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -52,7 +53,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to ``documents`` in the folder ``root``."""
+    """Apply all stages to ``documents`` in the folder ``root``.
+
+    Null and empty texts go where the quality classifier rejects empty ones, and are encoded as
+    no ids otherwise.  Of rows that repeat both id and text one is left.  An empty table gives
+    an empty result.
+    """
     docs = read(spark, root, "documents")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, root), name.replace(" ", "-"))
