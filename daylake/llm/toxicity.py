@@ -4,7 +4,9 @@ Only confirmed toxic documents are labelled; the rest of the corpus is unlabelle
 holds toxic texts too.  The risk of calling unlabelled text clean is therefore
 corrected by the share of toxic text (the class prior), and kept from going negative,
 as in "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (Kiryo, Niu, du
-Plessis, Sugiyama 2017).  A few linear models are trained in numpy and averaged.
+Plessis, Sugiyama 2017).  All unlabelled documents take part: they are dealt into shares, a few
+linear models are trained in numpy on each share, and the average of all is the classifier
+("Parallelized Stochastic Gradient Descent", Zinkevich, Weimer, Li, Smola 2010).
 
 Terms are words and their first letters, so that inflected forms count together.
 """
@@ -12,6 +14,7 @@ Terms are words and their first letters, so that inflected forms count together.
 from __future__ import annotations
 
 import itertools
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -25,14 +28,20 @@ from daylake.llm.decontaminate import words
 from daylake.session import saved
 
 TOXIC = 0.3
-# Documents that the model is fitted on, at most: confirmed toxic ones, and unlabelled ones.
-TOXIC_ROWS, UNLABELLED_ROWS = 10_000, 20_000
+# Confirmed toxic documents that the model is fitted on, at most.
+TOXIC_ROWS = 10_000
+# Unlabelled documents of a share.
+SHARE = 20_000
 STEMS = (4, 5, 6)
-# Terms of the model at most, and the least evidence for one (log-likelihood in its favour).
-TERMS, LEAST_SUPPORT = 500, 15.0
+# The least evidence for a term of the model (log-likelihood in its favour).
+LEAST_SUPPORT = 15.0
 # Confirmed toxic documents that a term has to occur in.
 LEAST_DOCUMENTS = 3
 MODELS, STEPS, RATE, DECAY = 3, 1500, 0.1, 1e-5
+# Share of a step that is taken back where the risk of clean text is negative.
+STEP_BACK = 0.01
+# Toxic and unlabelled documents of one step.
+TOXIC_BATCH, UNLABELLED_BATCH = 256, 1024
 
 
 def terms(text: str | None) -> set[bytes]:
@@ -76,98 +85,123 @@ def count_terms(docs: DataFrame, wanted: Iterable[bytes] | None = None) -> DataF
     return docs.select("text").mapInArrow(count, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def _term_numbers(docs: DataFrame, vocabulary: list[bytes]) -> list[np.ndarray]:
-    """For each document the places in ``vocabulary`` of the terms it holds."""
+def _term_numbers(docs: DataFrame, vocabulary: list[bytes]) -> DataFrame:
+    """``doc_id`` and, as ``terms``, the places in ``vocabulary`` of the terms that a document holds."""
     place = docs.sparkSession.sparkContext.broadcast({t: i for i, t in enumerate(vocabulary)})
 
     def find(texts: pa.Array) -> pa.Array:
         known = place.value
-        return pa.array([[known[t] for t in terms(text) & known.keys()] for text in texts.to_pylist()], pa.list_(pa.int32()))
+        return pa.array([sorted(known[t] for t in terms(text) & known.keys()) for text in texts.to_pylist()], pa.list_(pa.int32()))
 
-    return list(map_column(docs.select("text"), "text", "terms", "array<int>", find).select("terms").toPandas()["terms"])
+    return map_column(docs.select("doc_id", "text"), "text", "text", "array<int>", find).withColumnRenamed("text", "terms")
 
 
 def telling_terms(toxic: dict[bytes, int], toxic_rows: int, everywhere: dict[bytes, int], rows: int, prior: float) -> list[bytes]:
-    """The terms with most evidence, from the numbers of toxic and of all documents that hold each."""
+    """The terms with enough evidence, from the numbers of toxic and of all documents that hold each."""
     vocabulary = sorted(toxic)
     n = np.array([toxic[t] for t in vocabulary], np.float64)
     # A term found in toxic texts only is 1 / prior times as frequent there as in the corpus.
     ratio = n / max(toxic_rows, 1) / ((np.array([everywhere.get(t, 0) for t in vocabulary], np.float64) + 1) / (rows + 1))
     support = n * np.log(ratio)
-    telling = np.flatnonzero((ratio >= 0.5 / _bounded(prior)) & (support >= LEAST_SUPPORT))
-    return [vocabulary[t] for t in telling[np.argsort(-support[telling], kind="stable")][:TERMS]]
+    return [vocabulary[t] for t in np.flatnonzero((ratio >= 0.5 / _bounded(prior)) & (support >= LEAST_SUPPORT))]
 
 
 def _bounded(prior: float) -> float:
     return min(max(prior, 1e-3), 0.9)
 
 
-def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], vocabulary: list[bytes], prior: float) -> ToxicityModel:
-    """Train on the terms of confirmed toxic and of unlabelled documents.
+class _Batches:
+    """Documents as lists of term numbers, in random order, dealt into batches that are used in turn."""
 
-    ``prior`` is the share of toxic documents in the corpus.  Without toxic examples the
-    model scores every text with the prior.
-    """
-    prior = _bounded(prior)
-    base = float(np.log(prior / (1 - prior)))
-    if not toxic or not unlabelled or not vocabulary:
-        return ToxicityModel({}, base)
+    def __init__(self, docs: list[np.ndarray], size: int, width: int, rng: np.random.Generator):
+        order = rng.permutation(len(docs))
+        self.width, self.parts = width, []
+        for start in range(0, len(docs), size):
+            chosen = [docs[i] for i in order[start:start + size]]
+            owner = np.repeat(np.arange(len(chosen)), [len(d) for d in chosen])
+            self.parts.append((len(chosen), owner, np.concatenate(chosen).astype(np.int64)))
+
+    def scores(self, step: int, w: np.ndarray) -> np.ndarray:
+        n, owner, found = self.parts[step % len(self.parts)]
+        return _sigmoid(np.bincount(owner, w[found], n) + w[-1])
 
-    def matrix(docs: list[np.ndarray]) -> np.ndarray:
-        x = np.zeros((len(docs), len(vocabulary)), np.float32)
-        for i, found in enumerate(docs):
-            x[i, np.asarray(found, np.int64)] = 1
-        return x
+    def slope(self, step: int, s: np.ndarray) -> np.ndarray:
+        """Mean over the documents of ``s`` times the terms and the constant."""
+        n, owner, found = self.parts[step % len(self.parts)]
+        return np.append(np.bincount(found, s[owner], self.width), s.sum()) / n
 
-    p, u = matrix(toxic), matrix(unlabelled)
-    weights = np.mean([_train_linear(p, u, prior, base, seed) for seed in range(MODELS)], axis=0)
-    return ToxicityModel({t: float(w) for t, w in zip(vocabulary, weights)}, float(weights[-1]))
 
+def train_linear(toxic: list[np.ndarray], unlabelled: list[np.ndarray], width: int, prior: float, seed: int) -> np.ndarray:
+    """Weights of ``width`` terms, and last the bias, that minimise the non-negative risk, by Adam.
 
-def _train_linear(p: np.ndarray, u: np.ndarray, prior: float, base: float, seed: int) -> np.ndarray:
-    """Weights and bias that minimise the non-negative risk, by Adam on random batches."""
+    Both lists hold the term numbers of documents, and ``prior`` is the share of toxic ones in the corpus.
+    """
     rng = np.random.default_rng(seed)
-    w = np.zeros(p.shape[1] + 1)
-    w[-1] = base
+    p, u = _Batches(toxic, TOXIC_BATCH, width, rng), _Batches(unlabelled, UNLABELLED_BATCH, width, rng)
+    w = np.zeros(width + 1)
+    w[-1] = np.log(prior / (1 - prior))
     mean, square = np.zeros_like(w), np.zeros_like(w)
-    with_bias = lambda x, s: np.concatenate([x.T @ s, [s.sum()]]) / len(s)
     for step in range(1, STEPS + 1):
-        xp, xu = p[rng.integers(0, len(p), 256)], u[rng.integers(0, len(u), 1024)]
-        sp, su = _sigmoid(xp @ w[:-1] + w[-1]), _sigmoid(xu @ w[:-1] + w[-1])
+        sp, su = p.scores(step, w), u.scores(step, w)
         # Logistic losses: -log(s) for toxic, -log(1 - s) for clean.
         clean_risk = -np.log1p(-su + 1e-12).mean() + prior * np.log1p(-sp + 1e-12).mean()
-        clean_slope = with_bias(xu, su) - prior * with_bias(xp, sp)
-        slope = prior * with_bias(xp, sp - 1) + clean_slope if clean_risk >= 0 else -clean_slope
+        clean_slope = u.slope(step, su) - prior * p.slope(step, sp)
+        slope = prior * p.slope(step, sp - 1) + clean_slope if clean_risk >= 0 else -STEP_BACK * clean_slope
         slope[:-1] += DECAY * w[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
-        w = w - RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        # The rate falls to nothing, as steps of one size would swing around the best weights.
+        rate = RATE * (1 - step / (STEPS + 1))
+        w = w - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     return w
 
 
+def fit(toxic: list[np.ndarray], unlabelled: DataFrame, vocabulary: list[bytes], prior: float) -> ToxicityModel:
+    """Train on the term numbers of confirmed toxic documents and of all others (``doc_id, terms``)."""
+    prior, width = _bounded(prior), len(vocabulary)
+    shared = unlabelled.sparkSession.sparkContext.broadcast(toxic)
+    shares = max(1, math.ceil(unlabelled.count() / SHARE))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs = [d for batch in batches for d in batch.column("terms").to_numpy(zero_copy_only=False)]
+        if docs:
+            w = np.mean([train_linear(shared.value, docs, width, prior, seed) for seed in range(MODELS)], axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(width + 1)), pa.array(w), pa.array(np.full(width + 1, len(docs)))],
+                                             names=["place", "weight", "n"])
+
+    # Documents are dealt in turn, so that repeated ones do not gather in one share.
+    dealt = unlabelled.repartition(shares).sortWithinPartitions(F.xxhash64("doc_id"), "terms").select("terms")
+    mean = (dealt.mapInArrow(learn, "place long, weight double, n long").groupBy("place")
+            .agg((F.sum(F.col("weight") * F.col("n")) / F.sum("n")).alias("weight")))
+    weights = dict(map(tuple, mean.collect()))
+    return ToxicityModel({t: weights[i] for i, t in enumerate(vocabulary)}, weights[width])
+
+
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Choose terms by their frequency in all documents outside the held-out quarter, and
-    fit their weights on bounded samples of these, chosen by a hash of the id."""
+    """Choose terms by their frequency in all documents outside the held-out quarter, and fit
+    their weights on these documents and at most ``TOXIC_ROWS`` confirmed toxic ones, chosen by
+    a hash of the id.  Without telling terms the model scores every text with the share of
+    toxic labels."""
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    prior = usable.agg(F.avg("toxic")).first()[0]
-
-    def sample(ids: DataFrame, rows: int, name: str) -> DataFrame:
-        chosen = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(rows)
-        return saved(docs.join(chosen, "doc_id", "left_semi"), name)
-
-    toxic = sample(usable.where("toxic = 1"), TOXIC_ROWS, "toxic")
+    prior = usable.agg(F.avg("toxic")).first()[0] or 0.0
+    chosen = usable.where("toxic = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(TOXIC_ROWS)
+    toxic = saved(docs.join(chosen, "doc_id", "left_semi"), "toxic")
     counts = lambda found: {bytes(term): n for term, n in found.collect()}
     candidates = counts(count_terms(toxic).where(F.col("n") >= LEAST_DOCUMENTS))
     everywhere = counts(count_terms(docs, candidates)) if candidates else {}
-    vocabulary = telling_terms(candidates, toxic.count(), everywhere, docs.count(), prior or 0.0)
+    vocabulary = telling_terms(candidates, toxic.count(), everywhere, docs.count(), prior)
     if not vocabulary:
-        return fit([], [], [], prior or 0.0)
-    return fit(_term_numbers(toxic, vocabulary), _term_numbers(sample(docs, UNLABELLED_ROWS, "unlabelled"), vocabulary),
-               vocabulary, prior or 0.0)
+        prior = _bounded(prior)
+        return ToxicityModel({}, float(np.log(prior / (1 - prior))))
+    return fit(list(_term_numbers(toxic, vocabulary).toPandas()["terms"]), saved(_term_numbers(docs, vocabulary), "terms"), vocabulary, prior)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score`` (0 to 1, higher is more toxic) and ``predicted`` (1 from ``TOXIC`` on)."""
+    """Add ``score`` (0 to 1, higher is more toxic) and ``predicted`` (1 from ``TOXIC`` on).
+
+    Every row comes back, null texts scored as empty ones.  Columns of ``docs`` with the
+    added names are replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     score = lambda texts: pa.array([shared.value.score(t) for t in texts.to_pylist()], pa.float64())
     return map_column(docs, "text", "score", "double", score).withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))

@@ -58,12 +58,23 @@ def test_labelers_that_agree_are_trusted():
     assert chance[0] > 0.9 > 0.5 > 0.1 > chance[1] and chance[2] > 0.5 > chance[3]
 
 
-@pytest.mark.parametrize("model, label, least", [(quality, "quality", 0.95), (toxicity, "toxic", 0.9)])
-def test_held_out_accuracy(spark, model, label, least):
-    root = data_dir("sf0.01")
-    scored = (model.quality_scores if label == "quality" else model.toxicity_scores)(spark, root)
-    rows = scored.where("held_out").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id").select("predicted", label).collect()
-    assert sum(r[0] == r[1] for r in rows) >= least * len(rows)
+def held_out_pairs(spark, scores, label, name):
+    """Predicted and true label of the documents that the classifier has not learned from."""
+    root = data_dir(name)
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", label)
+    return [(r[0], r[1]) for r in scores(spark, root).where("held_out").join(labels, "doc_id").select("predicted", label).collect()]
+
+
+def test_held_out_quality(spark):
+    pairs = held_out_pairs(spark, quality.quality_scores, "quality", "sf0.01")
+    assert sum(a == b for a, b in pairs) >= 0.95 * len(pairs)
+
+
+def test_held_out_toxicity(spark):
+    pairs = held_out_pairs(spark, toxicity.toxicity_scores, "toxic", "sf0.1")
+    found, caught = sum(a for a, _ in pairs), sum(a and b for a, b in pairs)
+    assert caught >= 0.7 * sum(b for _, b in pairs) and caught >= 0.85 * found
+    assert sum(a == b for a, b in pairs) >= 0.9 * len(pairs)
 
 
 def test_classifiers_take_odd_and_empty_tables(spark):
@@ -83,6 +94,21 @@ def test_rare_toxic_words_count(spark):
     assert {b"vile", b"rareinsult"} <= model.weights.keys()
 
 
+def test_terms_are_not_capped(spark):
+    # Made-up texts: 900 toxic words in 20 toxic documents each, and in no other.
+    rows = [(i, "plain " + " ".join(f"v{(i * 30 + j) % 900}" for j in range(30)), 1) for i in range(600)]
+    table = spark.createDataFrame([*rows, *((i, "plain text", 0) for i in range(600, 6_000))], "doc_id long, text string, toxic int")
+    model = toxicity.train(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert len({t for t in model.weights if t.startswith(b"v")}) > 800
+
+
+def test_documents_are_learned_from_in_shares(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARE", 100)
+    docs = spark.range(1_000).selectExpr("id doc_id", "array(cast(id % 2 as int)) terms")
+    model = toxicity.fit([np.array([1])] * 20, docs, [b"mild", b"vile"], 0.3)
+    assert model.weights[b"vile"] > 0 > model.weights[b"mild"]
+
+
 def test_rules_compile_to_the_same_scores(spark):
     rng = random.Random(8)
     x = np.array([[rng.random() for _ in quality.STATISTICS] for _ in range(400)])
