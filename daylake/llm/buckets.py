@@ -8,7 +8,9 @@ connection between bucket mates:
    ``LEADERS`` hashes, so that a large group has that many leaders in all its buckets; this
    joins nearly all truly similar items after one linear pass;
 2. in the buckets that still hold several groups, each member outside the
-   largest group is compared with the members of the other groups.
+   largest group is compared with the members of the other groups.  Edited copies share
+   nearly all their buckets; each row carries the item's first few buckets, by which most
+   repeats of a pair are told before they are made.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from daylake.session import saved
 
 
 LEADERS = 2
+# Buckets of an item that its rows carry in the second pass.
+CARRIED = 8
 # Pairs decided by one task.
 PAIRS_AT_ONCE = 20_000
 
@@ -73,10 +77,14 @@ def similar_groups(rows: DataFrame, sketches: DataFrame, plausible: Callable[[Co
                                       F.max("component").alias("high"))
              .where("low < high").select("key", "main"))
     open_ = saved(grouped.join(split, "key"), "open")
-    left = open_.where("component != main").select("key", F.col("node").alias("x"), F.col("component").alias("cx"),
-                                                   F.col("sketch").alias("sx"))
-    right = open_.select("key", F.col("node").alias("y"), F.col("component").alias("cy"), F.col("sketch").alias("sy"))
-    rest = (left.join(right, "key").where((F.col("cx") != F.col("cy")) & plausible(F.col("sx"), F.col("sy")))
+    firsts = open_.groupBy("node").agg(F.slice(F.array_sort(F.collect_list("key")), 1, CARRIED).alias("firsts"))
+    rows = open_.join(firsts, "node")
+    side = lambda members, name: members.select("key", F.col("node").alias(name), F.col("component").alias(f"c{name}"),
+                                                F.col("sketch").alias(f"s{name}"), F.col("firsts").alias(f"f{name}"))
+    # A pair with an earlier bucket in common is made there.
+    earlier = F.array_min(F.array_intersect("fx", "fy")) < F.col("key")
+    rest = (side(rows.where("component != main"), "x").join(side(rows, "y"), "key")
+            .where((F.col("cx") != F.col("cy")) & plausible(F.col("sx"), F.col("sy")) & ~F.coalesce(earlier, F.lit(False)))
             .select(*_pairs(F.col("x"), F.col("y"))).distinct())
     more = saved(confirm(rest), "links")
     if more.isEmpty():
