@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.operators.events import with_event_day
-from daylake.operators.orders import orders
+from daylake.operators.orders import merge_order_state, order_facts, orders
 from daylake.operators.sessions import latest_touch_at_or_before
+from daylake.session import work_dir
+from daylake.sinks.state import each_day, merge_batch, read_state
 from daylake.sources.tables import read_table
 
 TOUCH_FIELDS = ["utm_source", "utm_medium", "utm_campaign"]
@@ -26,9 +28,16 @@ def order_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.sum(F.when(paid, F.col("total"))), F.lit(0)).cast("decimal(24,2)").alias("revenue")))
 
 
-def order_latest_status(spark: SparkSession, root: str) -> DataFrame:
-    """Current state of every order: status, its time, total, lines, order time."""
-    return _orders(spark, root).select("r42_order_id", "status", "status_time", "total", "lines", "order_time")
+def order_latest_status(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Current state of every order: status, its time, total, lines, order time.
+
+    One load day after the other is merged into the order table.
+    """
+    table = table or work_dir(spark, "orders")
+    rows = read_table(spark, root, "conversion").select("r42_order_id", "timestamp", "id", "r42_payment_status", "r42_total_price",
+                                                        "r42_product_id", "site_number", "track_id", "data_date")
+    each_day(rows, F.col("data_date"), lambda batch, _: merge_batch(table, batch, merge_order_state))
+    return order_facts(read_state(spark, table)).select("r42_order_id", "status", "status_time", "total", "lines", "order_time")
 
 
 def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -99,6 +108,8 @@ def _attribution(o: DataFrame, touch_col: str = "touch") -> DataFrame:
 def last_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Each order credited to the visitor's latest tagged view at or before it."""
     o, touches = _attributable(spark, root)
+    # Most visitors never order; their views need no sorting.
+    touches = touches.join(o, "track_id", "left_semi")
     matched = latest_touch_at_or_before(o.withColumnRenamed("order_time", "timestamp"), touches,
                                         "track_id", "timestamp", TOUCH_FIELDS)
     return _attribution(matched.withColumnRenamed("timestamp", "order_time"))
@@ -116,13 +127,22 @@ def first_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conversion_path_length(spark: SparkSession, root: str) -> DataFrame:
-    """Page views and sessions each buyer had before their first order row."""
+    """Page views and sessions each buyer had before their first order row.
+
+    Views are counted by visitor, session and hour before they meet the buyers, so a very busy
+    visitor is no larger than the hours it was there; only the hour of the order is looked at by row.
+    """
     buyers = (read_table(spark, root, "conversion").where(F.col("track_id").isNotNull() & F.col("timestamp").isNotNull())
               .groupBy("track_id").agg(F.min("timestamp").alias("first_order_time")))
-    views = read_table(spark, root, "page_view").select("track_id", "timestamp", "session_id")
-    before = (views.join(buyers, "track_id").where(F.col("timestamp") < F.col("first_order_time"))
-              .groupBy("track_id").agg(F.count(F.lit(1)).alias("views_before"),
-                                       F.count_distinct("session_id").alias("sessions_before")))
+    hour = lambda c: F.date_trunc("hour", c)
+    views = (read_table(spark, root, "page_view").where("track_id is not null and timestamp is not null")
+             .select("track_id", "session_id", "timestamp", hour("timestamp").alias("hour")))
+    hours = views.groupBy("track_id", "session_id", "hour").agg(F.count(F.lit(1)).alias("n"))
+    earlier = hours.join(buyers, "track_id").where(F.col("hour") < hour("first_order_time")).select("track_id", "session_id", "n")
+    last = (views.join(buyers.withColumn("hour", hour("first_order_time")), ["track_id", "hour"])
+            .where(F.col("timestamp") < F.col("first_order_time")).select("track_id", "session_id", F.lit(1).alias("n")))
+    before = (earlier.unionByName(last).groupBy("track_id", "session_id").agg(F.sum("n").alias("n"))
+              .groupBy("track_id").agg(F.sum("n").alias("views_before"), F.count("session_id").alias("sessions_before")))
     return (buyers.join(before, "track_id", "left")
             .select("track_id", "first_order_time", F.coalesce("views_before", F.lit(0)).alias("views_before"),
                     F.coalesce("sessions_before", F.lit(0)).alias("sessions_before")))
