@@ -49,13 +49,17 @@ def export_completeness_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_row_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Ids stored more than once per table, with the number of distinct copies."""
+    """Ids stored more than once per table, with the number of distinct copies.
+
+    Repeated ids are found from the id column alone; only their rows are compared whole.
+    """
     out = None
     for table in EVENT_TABLES:
         df = read_table(spark, root, table).where(F.col("id").isNotNull())
-        variants = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        repeated = df.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
+        variants = df.join(repeated, "id", "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         per_id = (variants.groupBy("id").agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("variants"))
-                  .where(F.col("copies") > 1).select(F.lit(table).alias("table"), "id", "copies", "variants"))
+                  .select(F.lit(table).alias("table"), "id", "copies", "variants"))
         out = per_id if out is None else out.unionByName(per_id)
     return out
 
