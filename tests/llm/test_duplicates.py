@@ -1,10 +1,12 @@
 """Near duplicates, repeated lines and embeddings against brute force."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 
 from daylake.llm import embeddings, lines, near_duplicates
+from daylake.session import work_dir
 
 
 def components(ids, linked):
@@ -76,6 +78,23 @@ def test_one_occurrence_of_each_line_stays(spark):
     assert got[None] == ("title", 0) and got[1] == (" ".join(passage) + "\n\nown line one", 1) and got[3] == ("---\n", 1)
 
 
+def test_words_of_all_documents_are_counted(spark):
+    texts = spark.range(12000).selectExpr("if(id = 77, 'seldom\\nSeldom', 'often') AS text").repartition(3)
+    counts = lines._word_counts(texts)
+    place = lambda word: lines._place(lines.word_hashes([word]))[0]
+    assert counts.sum() == 12001 and counts[place(b"often")] == 11999 and counts[place(b"seldom")] == 2
+
+
+def test_line_removal_leaves_no_candidates_on_disk(spark):
+    folder = Path(work_dir(spark, "any").removeprefix("file:")).parent
+    before = set(folder.iterdir())
+    line = " ".join(f"word{i}" for i in range(20))  # made-up words
+    docs = spark.createDataFrame([(i, f"{line} {i}") for i in range(9)], "doc_id long, text string")
+    assert lines.drop_repeated_lines(docs).where("removed_lines = 0").count() == 1
+    left = {path.name.rsplit("-", 1)[0] for path in set(folder.iterdir()) - before}
+    assert "lines" in left and not left & {"runs", "leaders", "members", "open", "pairs"}
+
+
 def edited_line(rng, line, edits, spread):
     """The line with so many words replaced, added or removed, at even distances or anywhere."""
     out = list(line)
