@@ -137,3 +137,18 @@ def test_vectors_link_as_by_comparing_all_pairs(spark):
     got = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_vectors(frame).collect()}
     assert got == {i: (sum(i in link for link in links), want[i]) for i in units}
     assert embeddings.near_vectors(frame.limit(0)).count() == 0
+
+
+def test_vectors_link_alike_when_sent_in_rounds(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(12, 16))
+    rows = [(i, (centres[i % 12] + 0.04 * rng.normal(size=16)).tolist(), i % 12 % 2) for i in range(240)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    folder = Path(work_dir(spark, "any").removeprefix("file:")).parent
+    once = sorted(embeddings.near_vectors(vectors).collect())
+    before = set(folder.iterdir())
+    monkeypatch.setattr(embeddings, "SENT_ROWS", 100)
+    monkeypatch.setattr(embeddings, "PART_ROWS", 50)
+    assert sorted(embeddings.near_vectors(vectors).collect()) == once and any(r.n_links for r in once)
+    left = [path.name.rsplit("-", 1)[0] for path in set(folder.iterdir()) - before]
+    assert left.count("links") > 1 and "cells" not in left
