@@ -96,3 +96,15 @@ def test_link_table_merged_in_date_order_equals_at_once(spark):
     at_once = sorted(audience.current_links(audience.merge_identity_links(None, rows)).collect())
     assert sorted(audience.current_links(state).collect()) == at_once
     assert sorted(audience.current_links(replay).collect()) == at_once
+
+
+def test_identity_clusters_compare_numbers_in_each_round(spark, monkeypatch):
+    kinds = []
+    find = audience.connected_components
+    monkeypatch.setattr(audience, "connected_components", lambda nodes, edges: kinds.extend(
+        t for _, t in nodes.dtypes + edges.dtypes) or find(nodes, edges))
+    rows = [("b", "a"), ("B", "b"), ("c", "c"), ("d", None), (None, "e")]
+    monkeypatch.setattr(audience, "_identity", lambda *_: spark.createDataFrame(rows, "UUID string, Value string"))
+    got = {tuple(r) for r in audience.identity_clusters(spark, "").collect()}
+    assert got == {("a", "B", 3), ("b", "B", 3), ("B", "B", 3), ("c", "c", 1), ("d", "d", 1), ("e", "e", 1)}
+    assert set(kinds) == {"bigint"}
