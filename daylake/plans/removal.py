@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from daylake.functions.text import plain_id
 from daylake.plans.export import bulk_export
 from daylake.plans.identity import IDENTITY_FOLDER, feed_lines, ingest_identity_all_days
-from daylake.session import saved, work_dir
+from daylake.session import saved, short_lived_shuffles, work_dir
 from daylake.sinks.files import PARTITION_COLUMN, write_day, write_partitioned
 from daylake.sources.campaign import campaign_entries, parse_campaign_lines
 from daylake.sources.lake import lake_folder, scan_parquet_partitioned
@@ -60,7 +60,8 @@ def requested_by(requests: DataFrame, *columns: str) -> Callable[[DataFrame], Da
     def mark(table: DataFrame) -> DataFrame:
         marked = table
         for i, column in enumerate(columns):
-            marked = marked.join(requests.select(F.col("id").alias(f"_id{i}")), plain_id(column) == F.col(f"_id{i}"), "left")
+            # Every pass over a table would collect a broadcast list on the driver again; a merge join keeps it on the executors.
+            marked = marked.join(requests.select(F.col("id").alias(f"_id{i}")).hint("merge"), plain_id(column) == F.col(f"_id{i}"), "left")
         found = [F.col(f"_id{i}").isNotNull() for i in range(len(columns))]
         return marked.select(*table.columns, F.greatest(*found, F.lit(False)).alias("_gone"))
     return mark
@@ -80,8 +81,10 @@ def erase_visitors(spark: SparkSession, lake: str, ids: DataFrame, tables=EVENT_
     counts = []
     for table, folder, mark in jobs:
         path = f"{lake.rstrip('/')}/{folder}"
-        erased, kept = remove_rows(spark, path, mark)
-        if erased and not mark(scan_parquet_partitioned(spark, path)).where("_gone").isEmpty():
+        with short_lived_shuffles(spark):
+            erased, kept = remove_rows(spark, path, mark)
+            left = erased and not mark(scan_parquet_partitioned(spark, path)).where("_gone").isEmpty()
+        if left:
             raise ErasureError(f"{table} still holds rows of visitors that had to be erased")
         counts.append((table, erased, kept))
     return spark.createDataFrame(counts, "table string, erased bigint, kept bigint")

@@ -148,3 +148,11 @@ def test_month_end_cutoffs():
     for day in ("2024-03-29", "2024-03-30", "2024-03-31"):
         assert months_before(day) == dt.date(2024, 2, 29)
     assert months_before("2024-01-31") == dt.date(2023, 12, 31)
+
+
+def test_marking_requested_rows_broadcasts_no_ids(spark):
+    requests = spark.createDataFrame([("a",), ("b",)], "id string")
+    table = spark.createDataFrame([(" A ", 1), ("c", 2), (None, 3)], "track_id string, n int")
+    marked = removal.requested_by(requests, "track_id")(table)
+    assert {r.n: r._gone for r in marked.collect()} == {1: True, 2: False, 3: False}
+    assert "Broadcast" not in marked._jdf.queryExecution().executedPlan().toString()
