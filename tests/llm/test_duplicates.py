@@ -121,6 +121,33 @@ def test_every_slightly_changed_line_is_removed(spark):
     assert got == {1: ("\n".join(texts), 0), 2: ("", len(copies))}
 
 
+def test_unlike_lines_of_common_words_seldom_share_a_run():
+    rng = np.random.default_rng(11)
+    texts = [[b"w%d" % i for i in line] for line in rng.zipf(1.3, (4000, 30)) % 3000]  # made-up words
+    counts = np.bincount(lines._place(lines.word_hashes([w for line in texts for w in line])), minlength=lines.PLACES)
+    owner, runs, _ = lines.rare_runs(texts, lines.word_rarity(counts))
+    assert set(owner) == set(range(4000))
+    _, shared = np.unique(np.unique(np.column_stack([runs, owner]), axis=0)[:, 0], return_counts=True)
+    assert shared[shared > 1].sum() < 2 * len(texts)
+
+
+def test_changed_lines_share_a_run_whatever_their_words():
+    rng = random.Random(12)
+    pairs = []
+    for _ in range(6000):
+        line = [b"w%d" % int(rng.paretovariate(0.4) % rng.choice([2, 5, 10**6])) for _ in range(rng.randrange(6, 90))]  # made-up words
+        copy = [w.encode() if isinstance(w, str) else w for w in edited_line(rng, line, rng.randint(1, max(1, len(line) * 15 // 85)), rng.random() < 0.5)]
+        most = max(len(line), len(copy)) * 15 // 100
+        if line != copy and lines.edit_distance(line, copy, most) <= most:
+            pairs += [line, copy]
+    counts = np.bincount(lines._place(lines.word_hashes([w for line in pairs for w in line])), minlength=lines.PLACES)
+    owner, runs, _ = lines.rare_runs(pairs, lines.word_rarity(counts))
+    given = [set() for _ in pairs]
+    for i, run in zip(owner.tolist(), runs.tolist()):
+        given[i].add(run)
+    assert len(pairs) > 2000 and all(a & b for a, b in zip(given[::2], given[1::2]))
+
+
 def test_vectors_link_as_by_comparing_all_pairs(spark):
     rng = np.random.default_rng(7)
     centres = rng.normal(size=(8, 24))
