@@ -17,8 +17,8 @@ import regex
 
 from daylake.llm.common import slices
 
-# A space before another white-space character does not start a part by itself.
-_WIDE_GAP = re.compile(r" \s")
+# A space at the end or before another white-space character does not start a part by itself.
+_WIDE_GAP = re.compile(r" (?:\s|\Z)")
 _PART_START = regex.compile(r" (?=\S)")
 REMEMBERED = 500_000
 
@@ -29,10 +29,14 @@ def special_tokens(tokenizer_json: str) -> dict[str, int]:
 
 
 class PieceEncoder:
-    """Encode texts with ``encode_parts``, which maps strings to their ids as unsigned 32-bit integers."""
+    """Encode texts with ``encode_parts``, which maps strings to their ids as unsigned 32-bit integers.
 
-    def __init__(self, encode_parts: Callable[[list[str]], Iterable[bytes]], specials: dict[str, int]):
-        self._encode_parts = encode_parts
+    ``encode_later``, if given, does so for strings that all begin with a space and another character.
+    """
+
+    def __init__(self, encode_parts: Callable[[list[str]], Iterable[bytes]], specials: dict[str, int],
+                 encode_later: Callable[[list[str]], Iterable[bytes]] | None = None):
+        self._encode = {"": encode_parts, " ": encode_later or encode_parts}
         self._specials = {text: np.uint32(i).tobytes() for text, i in specials.items()}
         self._special = regex.compile("(" + "|".join(map(regex.escape, sorted(specials, key=len, reverse=True))) + ")") if specials else None
         self._first: dict[str, bytes] = {}
@@ -43,15 +47,10 @@ class PieceEncoder:
         while len(memory) > REMEMBERED:  # frequent parts came first and stay
             for part in list(itertools.islice(reversed(memory), REMEMBERED // 2)):
                 del memory[part]
-        found = list(map(memory.get, parts))
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        if missing:
-            new = list({parts[i] for i in missing})
-            for part, ids in zip(new, self._encode_parts([lead + p for p in new])):
-                memory[part] = ids
-            for i in missing:
-                found[i] = memory[parts[i]]
-        return found
+        new = list(set(parts).difference(memory))
+        if new:
+            memory.update(zip(new, self._encode[lead]([lead + p for p in new])))
+        return list(map(memory.__getitem__, parts))
 
     def _stretch(self, texts: list[str]) -> list[bytes]:
         """Encode texts without special tokens."""

@@ -36,7 +36,7 @@ from daylake.session import saved, work_dir
 
 KEYS_PER_BUCKET = 50_000
 PLACES_PER_KEY = 2
-PARTS_AT_ONCE = 2000
+PARTS_AT_ONCE = 20_000
 _ENTRY = "doc_id long, copy long, part int, shard string, offset long, n_tokens long"
 
 
@@ -55,22 +55,29 @@ def _library_encoder(tokenizer_json: str) -> PieceEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    specials = special_tokens(tokenizer_json)
-    if not specials:
-        return PieceEncoder(lambda parts: (np.array(e.ids, np.uint32).tobytes() for e in
-                                           tokenizer.encode_batch_fast(parts, add_special_tokens=False)), specials)
-    between, mark = next(iter(specials.items()))
+    vocabulary = tokenizer.get_vocab()
+    # Tokens are written with one character for each byte.
+    size = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+    size[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(parts: list[str]) -> Iterator[bytes]:
-        # Many short parts go through the library as one text, told apart by a special token.
+        return (np.array(e.ids, np.uint32).tobytes() for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False))
+
+    def encode_later(parts: list[str]) -> Iterator[bytes]:
+        # Each part starts a piece wherever it stands, so many go through the library as one text and are told apart by their length.
         for start in range(0, len(parts), PARTS_AT_ONCE):
-            joined = between.join(parts[start:start + PARTS_AT_ONCE])
-            ids = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype=np.uint32)
-            cuts, raw = 4 * np.flatnonzero(ids == mark), ids.tobytes()
-            for begin, end in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(raw)]):
+            some = parts[start:start + PARTS_AT_ONCE]
+            ids = np.array(tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, dtype=np.uint32)
+            ends, reached = np.cumsum([len(p.encode()) for p in some]), np.cumsum(size[ids])
+            last = np.searchsorted(reached, ends)
+            if last[-1] != len(ids) - 1 or (reached[last] != ends).any():  # not a byte-level vocabulary
+                yield from encode(some)
+                continue
+            cuts, raw = (4 * (last + 1)).tolist(), ids.tobytes()
+            for begin, end in zip([0, *cuts], cuts):
                 yield raw[begin:end]
 
-    return PieceEncoder(encode, specials)
+    return PieceEncoder(encode, special_tokens(tokenizer_json), encode_later)
 
 
 def build_slots(keys: np.ndarray, seconds: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:

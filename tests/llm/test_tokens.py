@@ -1,5 +1,6 @@
 """BPE codec and token store against the tokenizers library."""
 
+import json
 import random
 import zlib
 
@@ -51,6 +52,21 @@ def test_store_returns_every_document_by_key(spark, library, tmp_path):
     assert got == want
 
 
+def test_white_space_at_the_end_stays_one_piece():
+    from tokenizers import Tokenizer
+    with open(bpe.default_tokenizer(), encoding="utf-8") as f:
+        content = json.load(f)
+    # A made-up token for a line end and a space.
+    content["model"]["vocab"] |= {"<|endoftext|>": 50_256, "\u010a\u0120": 50_257}
+    content["model"]["merges"].append(["\u010a", "\u0120"] if isinstance(content["model"]["merges"][0], list) else "\u010a \u0120")
+    changed = json.dumps(content)
+    texts = ["one two\n ", "one\n two ", *(t or "" for t in TEXTS)]
+    want = [e.ids for e in Tokenizer.from_str(changed).encode_batch(texts, add_special_tokens=False)]
+    assert 50_257 in want[0]
+    for encoder in (token_store._library_encoder(changed), bpe.BpeCodec(changed)):
+        assert [ids.tolist() for ids in encoder.encode(texts)] == want
+
+
 def test_minimal_perfect_hash():
     keys = np.random.default_rng(1).integers(0, 2**63, 5000, dtype=np.uint64)
     levels, slots = token_store.build_slots(keys)
