@@ -109,6 +109,24 @@ def test_documents_are_learned_from_in_shares(spark, monkeypatch):
     assert model.weights[b"vile"] > 0 > model.weights[b"mild"]
 
 
+def test_quality_is_learned_from_all_labelled_documents(spark):
+    docs = spark.range(40_000).selectExpr("id doc_id", "'some text' text")
+    n = docs.where(~quality.held_out(F.col("doc_id"))).count()
+    model = quality.train(docs, docs.selectExpr("doc_id", "1 quality"))
+    # The share of good documents, with nine good ones and a bad one added.
+    assert n > 25_000 and abs(model.bias - np.log(n + 9)) < 1e-3
+
+
+def test_quality_is_learned_in_shares(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SHARE", 150)
+    # Made-up texts: every third document repeats one word.
+    text = "if(id % 3 = 0, repeat('spam ', 20 + id % 7), concat_ws(' ', transform(sequence(1, 20 + id % 7), i -> id * i))) text"
+    docs = spark.range(800).selectExpr("id doc_id", text)
+    model = quality.train(docs, docs.selectExpr("doc_id", "int(doc_id % 3 > 0) quality"))
+    wrong = quality.score_documents(docs, model).where("(score > 0.5) != (doc_id % 3 > 0)")
+    assert model.rules and wrong.count() == 0
+
+
 def test_rules_compile_to_the_same_scores(spark):
     rng = random.Random(8)
     x = np.array([[rng.random() for _ in quality.STATISTICS] for _ in range(400)])
