@@ -4,9 +4,11 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from daylake.llm import embeddings, lines, near_duplicates
-from daylake.session import work_dir
+from daylake.session import saved, work_dir
 
 
 def components(ids, linked):
@@ -85,6 +87,16 @@ def test_words_of_all_documents_are_counted(spark):
     assert counts.sum() == 12001 and counts[place(b"often")] == 11999 and counts[place(b"seldom")] == 2
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes]), pa.array([batch.num_rows])], names=["size", "n"])
+
+    texts = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    rows = saved(texts.mapInArrow(sizes, "size long, n long"), "sizes").collect()
+    assert sum(r.n for r in rows) == 2000 and max(r.size for r in rows) < 5_000_000
+
+
 def test_line_removal_leaves_no_candidates_on_disk(spark):
     folder = Path(work_dir(spark, "any").removeprefix("file:")).parent
     before = set(folder.iterdir())
